@@ -34,8 +34,9 @@ Execution plan, chosen for very large edge tables:
    (the heavy table has at most as many rows as there are shuffle
    partitions), joins them to the persisted pairs, sums per target with
    partial aggregation, and adds the base rank.  Only node-sized data moves.
-4. Each iteration's rank table is written under the session's checkpoint
-   folder and read back, which cuts the lineage and survives executor loss.
+4. Each iteration's rank table is cached; every third one (and the last)
+   is checkpointed to the session's checkpoint folder, which cuts the
+   lineage, so losing an executor costs at most two recomputed iterations.
 """
 
 from __future__ import annotations
@@ -51,9 +52,12 @@ from pyspark.sql import functions as F
 
 from netweave.functions.columns import salt_bucket
 from netweave.operators.graph import _by
-from netweave.session import delete_path, scratch_path, shuffle_partitions
+from netweave.session import ensure_checkpoint_dir, shuffle_partitions
 
 RANK_SCHEMA = "node string, rank double"
+# Every third iteration (and the last) is written to the checkpoint folder;
+# the others stay cached, so a lost executor recomputes at most two steps.
+CHECKPOINT_EVERY = 3
 TRACE_SCHEMA = "iteration int, l1_delta double, iteration_runtime_ms bigint"
 
 
@@ -80,7 +84,6 @@ class PageRankRun:
     edge_count: int
     runtime_ms: int
     trace: list[tuple[int, float, int]] = field(default_factory=list)
-    _scratch: str | None = None
 
     def trace_frame(self) -> DataFrame:
         """The convergence trace as a DataFrame ``iteration, l1_delta, iteration_runtime_ms``."""
@@ -88,10 +91,16 @@ class PageRankRun:
         return spark.createDataFrame(self.trace, TRACE_SCHEMA)
 
     def release(self) -> None:
-        """Delete the intermediate rank tables; ``ranks`` is unusable afterwards."""
-        if self._scratch is not None:
-            delete_path(self.ranks.sparkSession, self._scratch)
-            self._scratch = None
+        """Drop cached data held for ``ranks`` (its checkpoint files stay readable)."""
+        self.ranks.unpersist()
+
+
+def _reliable(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once and write it to the checkpoint folder, cutting its lineage."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
 
 
 def _node_state(
@@ -101,10 +110,10 @@ def _node_state(
     partitions: int,
     rows_per_bucket: int,
 ) -> tuple[DataFrame, DataFrame]:
-    """Per-node constants: ``1/N`` of its group, out-degree and salt buckets.
+    """Per-node constants: out-degree, salt buckets and (with groups) ``1/N``.
 
     Returns ``(state, heavy)``; ``heavy`` lists sources with more than one
-    bucket.  Without groups an empty node set raises ``ValueError``.
+    bucket.  Without groups, ``1/N`` is added once the state's size is known.
     """
     if nodes is None:
         node_set = pairs.select(*keys, F.explode(F.array("src", "dst")).alias("node")).distinct()
@@ -125,19 +134,15 @@ def _node_state(
     state = node_set.join(
         src_stats.select(*keys, F.col("src").alias("node"), "deg", "nb"), keys + ["node"], "left"
     )
+    extra = []
     if keys:
         group_sizes = node_set.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
         state = state.join(group_sizes, keys)
-        inv_n = F.lit(1.0) / F.col("n")
-    else:
-        total = node_set.count()
-        if total == 0:
-            raise ValueError("PageRank needs at least one node")
-        inv_n = F.lit(1.0 / total)
+        extra = [(F.lit(1.0) / F.col("n")).alias("inv_n")]
     state = state.select(
         *keys,
         "node",
-        inv_n.alias("inv_n"),
+        *extra,
         F.coalesce(F.col("deg"), F.lit(0)).cast("bigint").alias("deg"),
         F.coalesce(F.col("nb"), F.lit(1)).alias("nb"),
     ).repartition(partitions, *keys, "node")
@@ -164,7 +169,7 @@ def run_pagerank(
     keys = _by(by)
     spark = edges.sparkSession
     partitions = shuffle_partitions(spark)
-    scratch = scratch_path(spark, "pagerank")
+    ensure_checkpoint_dir(spark)
 
     pairs = (
         edges.groupBy(*keys, "src", "dst")
@@ -176,13 +181,15 @@ def run_pagerank(
     edge_count = int(totals["rows"] or 0)
     per_bucket = rows_per_bucket or max(1, math.ceil(pair_count / partitions))
 
-    try:
-        state, heavy = _node_state(pairs, nodes, keys, partitions, per_bucket)
-    except ValueError:
-        pairs.unpersist()
-        raise
+    state, heavy = _node_state(pairs, nodes, keys, partitions, per_bucket)
     state = state.persist(StorageLevel.MEMORY_AND_DISK)
     node_count = state.count()
+    if not keys:
+        if node_count == 0:
+            state.unpersist()
+            pairs.unpersist()
+            raise ValueError("PageRank needs at least one node")
+        state = state.withColumn("inv_n", F.lit(1.0 / node_count))
 
     # Heavy sources are fewer than the shuffle partitions: each has more
     # distinct targets than pairs / partitions.
@@ -203,8 +210,7 @@ def run_pagerank(
 
     base = F.lit(1.0 - damping) * F.col("inv_n")
     current = state.select(*keys, "node", F.col("inv_n").alias("rank"), "deg", "nb")
-    previous_path: str | None = None
-    older_path: str | None = None
+    held: DataFrame | None = None
     history: list[tuple[int, float, int]] = []
     started = time.perf_counter()
     for i in range(1, iterations + 1):
@@ -228,10 +234,12 @@ def run_pagerank(
             "deg",
             "nb",
         )
-        path = f"{scratch}/iter={i}"
-        updated.write.mode("overwrite").parquet(path)
+        if i == iterations or i % CHECKPOINT_EVERY == 0:
+            nxt, own = _reliable(updated), None
+        else:
+            nxt = own = updated.persist(StorageLevel.MEMORY_AND_DISK)
+            nxt.count()
         elapsed_ms = int(round((time.perf_counter() - t0) * 1000))
-        nxt = spark.read.parquet(path)
         if trace:
             delta = (
                 nxt.select(*keys, "node", F.col("rank").alias("_new"))
@@ -240,18 +248,13 @@ def run_pagerank(
                 .first()["l1"]
             )
             history.append((i, float(delta or 0.0), elapsed_ms))
-        if older_path is not None:
-            delete_path(spark, older_path)
-        older_path, previous_path = previous_path, path
-        current = nxt
+        if held is not None:
+            held.unpersist()
+        held, current = own, nxt
     runtime_ms = int(round((time.perf_counter() - started) * 1000))
 
     if iterations == 0:
-        path = f"{scratch}/iter=0"
-        current.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    elif older_path is not None:
-        delete_path(spark, older_path)
+        current = _reliable(current)
     edge_table.unpersist()
     state.unpersist()
 
@@ -263,7 +266,6 @@ def run_pagerank(
         edge_count=edge_count,
         runtime_ms=runtime_ms,
         trace=history,
-        _scratch=scratch,
     )
 
 

@@ -38,6 +38,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[key]
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under :func:`checkpoint_dir`; returns it."""
+    folder = checkpoint_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/netweave-{label}-{uuid.uuid4().hex}"
