@@ -110,11 +110,14 @@ def salted_join(
     k: int = 20,
     buckets: int = 8,
     heavy: DataFrame | None = None,
+    join_hint: str | None = None,
 ) -> DataFrame:
     """Join ``left`` (big, skewed) to ``right`` (one row per key) on ``key`` with salting.
 
     Returns the same rows as ``left.join(right, key, how)``.  The heavy keys
     are the ``k`` most frequent keys of ``left`` unless ``heavy`` is given.
+    ``join_hint`` (for example ``"merge"``) is put on both sides of the
+    salted join itself.
     """
     if how not in ("inner", "left", "left_outer"):
         raise ValueError("salted joins support only inner and left joins")
@@ -122,6 +125,8 @@ def salted_join(
         heavy = heavy_keys(left, key, k)
     big = salt_rows(left, heavy, key, spread, buckets)
     small = replicate_heavy(right, heavy, key, buckets)
+    if join_hint:
+        big, small = big.hint(join_hint), small.hint(join_hint)
     return big.join(small, [key, "salt"], how).drop("salt")
 
 
@@ -133,15 +138,17 @@ def uniform_ranks(edges: DataFrame) -> DataFrame:
     return nodes.select(F.col("node").alias("src"), rank.alias("rank"))
 
 
-def plain_scores(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+def plain_scores(edges: DataFrame, ranks: DataFrame, join_hint: str | None = None) -> DataFrame:
     """Per target: the sum of the source's rank over incoming rows (``dst, score``).
 
     Scores are not divided by out-degree; a source without a rank adds
     nothing.
     """
+    left, right = edges.select("src", "dst"), ranks.select("src", "rank")
+    if join_hint:
+        left, right = left.hint(join_hint), right.hint(join_hint)
     return (
-        edges.select("src", "dst")
-        .join(ranks.select("src", "rank"), "src", "left")
+        left.join(right, "src", "left")
         .groupBy("dst")
         .agg(F.sum("rank").alias("score"))
     )
@@ -153,11 +160,12 @@ def salted_scores(
     k: int = 20,
     buckets: int = 8,
     heavy: DataFrame | None = None,
+    join_hint: str | None = None,
 ) -> DataFrame:
     """:func:`plain_scores` computed through :func:`salted_join`."""
     joined = salted_join(
         edges.select("src", "dst"), ranks.select("src", "rank"), "src", ("src", "dst"),
-        "left", k, buckets, heavy,
+        "left", k, buckets, heavy, join_hint,
     )
     return joined.groupBy("dst").agg(F.sum("rank").alias("score"))
 
@@ -233,8 +241,8 @@ def skew_scaling_study(
         heavy_rows = heavy.agg(F.sum("edge_rows")).first()[0] or 0
         ratio = float(heavy_rows) / edge_count if edge_count else 0.0
         ranks = uniform_ranks(sample).persist()
-        plain = plain_scores(sample.hint("merge"), ranks.hint("merge"))
-        salted = salted_scores(sample.hint("merge"), ranks.hint("merge"), k, buckets, heavy)
+        plain = plain_scores(sample, ranks, join_hint="merge")
+        salted = salted_scores(sample, ranks, k, buckets, heavy, join_hint="merge")
         if not warmed:
             _timed_noop(plain)
             warmed = True
