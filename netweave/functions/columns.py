@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 # Event-time text accepted by the loaders: date, a space, time, and an
 # optional fraction of a second.
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
-_EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]xxx"
 
 # Hash sampling draws a 32-bit number from the first eight hex digits of an
 # MD5 digest; a row is kept when that number is below fraction * 2^32.
@@ -44,16 +43,16 @@ def valid_event_time_text(c: str | Column) -> Column:
 def parse_event_time(c: str | Column) -> Column:
     """Parse event-time text as a UTC instant; anything else becomes null.
 
-    The shape is checked with a regular expression first, then parsed with a
-    strict formatter (which rejects dates such as February 30th).  The text
-    is read as UTC whatever the session time zone is, and fractions beyond
+    The shape is checked with a regular expression first; the text, marked
+    as UTC with a ``Z`` suffix, then goes through Spark's string-to-timestamp
+    cast, which rejects impossible dates such as February 30th (``try_cast``
+    turns them into null) and is much cheaper than a pattern formatter.  The
+    result does not depend on the session time zone; fractions beyond
     microseconds are truncated.
     """
     text = _col(c)
-    parsed = F.try_to_timestamp(
-        F.concat(text, F.lit("+00:00")), F.lit(_EVENT_TIME_FORMAT)
-    )
-    return F.when(text.rlike(EVENT_TIME_PATTERN), parsed).cast(T.TimestampType())
+    parsed = F.concat(text, F.lit("Z")).try_cast(T.TimestampType())
+    return F.when(text.rlike(EVENT_TIME_PATTERN), parsed)
 
 
 def calendar_day(c: str | Column, dtype: T.DataType | None = None) -> Column:

@@ -4,12 +4,12 @@ Input is a simple undirected graph ``(u, v)`` with ``u < v`` in text order
 (see :func:`netweave.operators.graph.undirected_edges`).
 
 Enumeration orients every edge from the endpoint of lower ``(degree, id)``
-to the higher one and joins the oriented edges on their shared lower end
-into wedges, which the closing edge turns into triangles.  Ordering by
-degree first bounds every node's oriented out-degree by ``sqrt(2m)`` and the
-wedge count by ``O(m^1.5)`` (Suri and Vassilvitskii, WWW 2011): a hub is
-ordered last, so it never pairs up its own huge neighbourhood.  Each
-triangle is found exactly once and is then reported with its ids sorted.
+to the higher one; ordering by degree first bounds every node's oriented
+out-degree by ``sqrt(2m)`` and the work by ``O(m^1.5)`` (Suri and
+Vassilvitskii, WWW 2011): a hub is ordered last, so it never pairs up its
+own huge neighbourhood.  Each oriented edge then intersects the
+out-neighbour lists of its two ends (carried in bounded chunks); each
+triangle is found exactly once and is reported with its ids sorted.
 
 The sampled estimator keeps each undirected edge with probability ``p``
 (hash sampling, reproducible under any partitioning) and divides the
@@ -35,7 +35,7 @@ def _lower_first(d_a, id_a, d_b, id_b):
 def oriented_edges(undirected: DataFrame) -> DataFrame:
     """Edges ``x -> y`` oriented from lower to higher ``(degree, id)``.
 
-    Columns ``x, y, dy`` (``dy`` is ``y``'s degree, kept for ordering wedges).
+    Columns ``x, y, dx, dy`` (the endpoints' degrees in the undirected graph).
     """
     deg = degrees(undirected)
     du = deg.select(F.col("node").alias("u"), F.col("degree").alias("du"))
@@ -45,22 +45,42 @@ def oriented_edges(undirected: DataFrame) -> DataFrame:
     return e.select(
         F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("x"),
         F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("y"),
+        F.when(u_first, F.col("du")).otherwise(F.col("dv")).alias("dx"),
         F.when(u_first, F.col("dv")).otherwise(F.col("du")).alias("dy"),
     )
 
 
-def triangles(undirected: DataFrame) -> DataFrame:
-    """Every triangle once, as ``a < b < c`` in text order."""
+def _neighbour_chunks(oriented: DataFrame, chunk: int) -> DataFrame:
+    """Each node's oriented out-neighbours as arrays of at most about ``chunk`` ids.
+
+    A node of degree ``d`` gets ``ceil(d / chunk)`` chunks and each neighbour
+    goes to the chunk picked by its hash, so no array (and no group behind
+    it) outgrows the chunk size, however large the graph.
+    """
+    parts = F.greatest(F.lit(1), F.ceil(F.col("dx") / F.lit(chunk))).cast("bigint")
+    tagged = oriented.select("x", "y", F.pmod(F.xxhash64("y"), parts).alias("part"))
+    return tagged.groupBy("x", "part").agg(F.collect_list("y").alias("nbrs"))
+
+
+def triangles(undirected: DataFrame, chunk: int = 10_000) -> DataFrame:
+    """Every triangle once, as ``a < b < c`` in text order.
+
+    For every oriented edge ``x -> y`` the common out-neighbours of ``x``
+    and ``y`` close triangles ``(x, y, z)``; with the degree orientation each
+    triangle is found on exactly one edge.  The out-neighbour lists travel
+    as bounded chunks (see ``chunk``): a common neighbour lies in exactly one
+    chunk of each list, so every chunk pair is intersected once and no
+    triangle is counted twice.  Compared with joining wedges, this shuffles
+    one row per edge and chunk pair instead of one row per wedge.
+    """
     o = oriented_edges(undirected)
-    left = o.select(F.col("x"), F.col("y").alias("y1"), F.col("dy").alias("d1"))
-    right = o.select(F.col("x"), F.col("y").alias("y2"), F.col("dy").alias("d2"))
-    wedges = left.join(right, "x").where(
-        _lower_first(F.col("d1"), F.col("y1"), F.col("d2"), F.col("y2"))
-    )
-    closing = o.select(F.col("x").alias("y1"), F.col("y").alias("y2"))
-    tri = wedges.join(closing, ["y1", "y2"]).select(
-        F.array_sort(F.array("x", "y1", "y2")).alias("t")
-    )
+    chunks = _neighbour_chunks(o, chunk)
+    edges = o.select("x", "y")
+    with_x = edges.join(chunks.select("x", F.col("nbrs").alias("nx")), "x")
+    with_both = with_x.join(chunks.select(F.col("x").alias("y"), F.col("nbrs").alias("ny")), "y")
+    tri = with_both.select(
+        "x", "y", F.explode(F.array_intersect("nx", "ny")).alias("z")
+    ).select(F.array_sort(F.array("x", "y", "z")).alias("t"))
     return tri.select(
         F.col("t")[0].alias("a"), F.col("t")[1].alias("b"), F.col("t")[2].alias("c")
     )

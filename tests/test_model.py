@@ -97,3 +97,13 @@ def test_salting_inside_pagerank_changes_nothing(spark):
     salted = {r["node"]: r["rank"] for r in spread.collect()}
     assert plain.keys() == salted.keys()
     assert all(math.isclose(plain[k], salted[k], rel_tol=1e-9) for k in plain)
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 3])
+def test_chunked_neighbour_lists_find_each_triangle_once(spark, chunk):
+    rows = random_edges(10, n_nodes=18, n_edges=150)
+    edges = clean_edges(spark.createDataFrame(rows, "src string, dst string"))
+    und = graph.undirected_edges(edges)
+    got = [tuple(r) for r in triangles.triangles(und, chunk=chunk).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == model_triangles([(s, t) for s, t in rows if s != t])
