@@ -54,7 +54,6 @@ from netweave.functions.columns import salt_bucket
 from netweave.operators.graph import _by
 from netweave.session import ensure_checkpoint_dir, shuffle_partitions
 
-RANK_SCHEMA = "node string, rank double"
 # Every third iteration (and the last) is written to the checkpoint folder;
 # the others stay cached, so a lost executor recomputes at most two steps.
 CHECKPOINT_EVERY = 3

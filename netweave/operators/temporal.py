@@ -16,12 +16,6 @@ from pyspark.sql import functions as F
 from netweave.functions.columns import calendar_day
 from netweave.operators.pagerank import run_pagerank, top_ranks
 
-DAILY_RANK_SCHEMA = "node string, rank double, day date"
-VOLATILITY_SCHEMA = (
-    "node string, rank_volatility double, max_rank double, min_rank double, "
-    "rank_range double, window_count bigint"
-)
-
 
 def daily_edges(edges: DataFrame) -> DataFrame:
     """Edges with a time, tagged with their calendar ``day``.

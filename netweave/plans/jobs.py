@@ -146,7 +146,6 @@ def run_all(
     ``scale`` and ``skew`` (disabled stages are absent).  The per-day stage
     uses ``max(5, iterations // 2)`` iterations.
     """
-    spark = edges.sparkSession
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     out: dict[str, DataFrame] = {}
     try:
@@ -184,5 +183,4 @@ def run_all(
                 out["skew"] = reports.skew_report(study, run.node_count, iterations)
     finally:
         edges.unpersist()
-    del spark
     return out

@@ -1,6 +1,6 @@
 """DuckDB SQL fragments for stating what the ready-made queries return.
 
-The queries' reference SQL (the ``*_SQL`` constants beside each query) is
+The queries' SQL statements (the ``*_SQL`` constants beside each query) are
 assembled from these pieces.  They run in DuckDB over the same tables,
 registered as views named after the tables, and give an independent,
 single-machine statement of every result that can be stated exactly.

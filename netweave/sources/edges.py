@@ -23,9 +23,6 @@ from netweave.functions.columns import (
     parse_event_time,
 )
 
-QUARANTINE_REASONS = ("missing_endpoint", "self_loop", "bad_timestamp")
-
-
 def _infer_format(path: str, format: str | None) -> str:
     if format:
         return format

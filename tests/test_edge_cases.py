@@ -76,6 +76,7 @@ def test_gap_days_use_the_latest_earlier_day(spark):
 
 
 def test_undated_edges_give_empty_tables_with_columns(spark, workdir):
+    # Made-up rows whose times are missing or unreadable on purpose.
     e = edges_of(spark, [("a", "b", None), ("b", "c", "garbage")], True)
     assert temporal.temporal_pagerank(e).count() == 0
     result = jobs.temporal_job(e, workdir)

@@ -49,6 +49,7 @@ def test_read_nodes_collapses_repeats(spark, workdir):
 
 
 def test_quarantine_reasons_and_pass_through(spark, workdir):
+    # Made-up rows, each broken in one way on purpose.
     rows = [
         ("a", "b", "2026-01-01 00:00:00"),
         ("a", None, "2026-01-01 00:00:00"),
