@@ -23,10 +23,11 @@ Execution plan, chosen for very large edge tables:
 
 1. Repeated rows merge into weighted pairs ``(src, dst, w)`` once (a
    map-side combined aggregate).
-2. Sources with many distinct targets get several salt buckets, sized from
+2. The pair table gets ``max(shuffle partitions, pairs / 4M)`` partitions.
+   Sources with many distinct targets get several salt buckets, sized from
    the data (``ceil(fanout / rows_per_bucket)`` with ``rows_per_bucket`` =
-   pairs / shuffle partitions); their pairs are spread over the buckets by a
-   hash of ``dst``.  The bucketed pair table is partitioned on
+   pairs / partitions); their pairs are spread over the buckets by a hash of
+   ``dst``.  The bucketed pair table is partitioned on
    ``(group, src, salt)`` and persisted, so it is never shuffled again and
    no hub's edges sit in one task.
 3. Each iteration turns the current ranks into per-source shares
@@ -57,6 +58,10 @@ from netweave.session import ensure_checkpoint_dir, shuffle_partitions
 # Every third iteration (and the last) is written to the checkpoint folder;
 # the others stay cached, so a lost executor recomputes at most two steps.
 CHECKPOINT_EVERY = 3
+# The cached pair table holds at most about this many rows per partition,
+# whatever the session's shuffle width, so its partitions stay small on
+# huge inputs.
+ROWS_PER_PARTITION = 4_000_000
 TRACE_SCHEMA = "iteration int, l1_delta double, iteration_runtime_ms bigint"
 
 
@@ -167,7 +172,6 @@ def run_pagerank(
     _validate(iterations, damping)
     keys = _by(by)
     spark = edges.sparkSession
-    partitions = shuffle_partitions(spark)
     ensure_checkpoint_dir(spark)
 
     pairs = (
@@ -178,9 +182,12 @@ def run_pagerank(
     totals = pairs.agg(F.count(F.lit(1)).alias("pairs"), F.sum("w").alias("rows")).first()
     pair_count = int(totals["pairs"] or 0)
     edge_count = int(totals["rows"] or 0)
+    partitions = max(shuffle_partitions(spark), math.ceil(pair_count / ROWS_PER_PARTITION))
     per_bucket = rows_per_bucket or max(1, math.ceil(pair_count / partitions))
 
-    state, heavy = _node_state(pairs, nodes, keys, partitions, per_bucket)
+    # The node table follows the session's shuffle width, which is also the
+    # width of the per-target sums it is joined with every iteration.
+    state, heavy = _node_state(pairs, nodes, keys, shuffle_partitions(spark), per_bucket)
     state = state.persist(StorageLevel.MEMORY_AND_DISK)
     node_count = state.count()
     if not keys:
@@ -190,8 +197,8 @@ def run_pagerank(
             raise ValueError("PageRank needs at least one node")
         state = state.withColumn("inv_n", F.lit(1.0 / node_count))
 
-    # Heavy sources are fewer than the shuffle partitions: each has more
-    # distinct targets than pairs / partitions.
+    # Heavy sources are fewer than the pair table's partitions: each has
+    # more distinct targets than pairs / partitions.
     salted = pairs.join(F.broadcast(heavy), keys + ["src"], "left").select(
         *keys,
         "src",
