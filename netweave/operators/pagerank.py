@@ -36,8 +36,11 @@ Execution plan, chosen for very large edge tables:
    partitions), joins them to the persisted pairs, sums per target with
    partial aggregation, and adds the base rank.  Only node-sized data moves.
 4. Each iteration's rank table is cached; every third one (and the last)
-   is checkpointed to the session's checkpoint folder, which cuts the
-   lineage, so losing an executor costs at most two recomputed iterations.
+   is written as parquet into a folder of its own under the session's
+   checkpoint folder and read back, which cuts the lineage, so losing an
+   executor costs at most two recomputed iterations.  A written table is
+   deleted as soon as a newer one replaces it; ``PageRankRun.release``
+   deletes the folder with the final ranks.
 """
 
 from __future__ import annotations
@@ -53,10 +56,11 @@ from pyspark.sql import functions as F
 
 from netweave.functions.columns import salt_bucket
 from netweave.operators.graph import _by
-from netweave.session import ensure_checkpoint_dir, shuffle_partitions
+from netweave.session import delete_path, scratch_path, shuffle_partitions
 
-# Every third iteration (and the last) is written to the checkpoint folder;
-# the others stay cached, so a lost executor recomputes at most two steps.
+# Every third iteration (and the last) is written as a table under the
+# checkpoint folder; the others stay cached, so a lost executor recomputes at
+# most two steps.
 CHECKPOINT_EVERY = 3
 # The cached pair table holds at most about this many rows per partition,
 # whatever the session's shuffle width, so its partitions stay small on
@@ -88,6 +92,7 @@ class PageRankRun:
     edge_count: int
     runtime_ms: int
     trace: list[tuple[int, float, int]] = field(default_factory=list)
+    _scratch: str | None = None
 
     def trace_frame(self) -> DataFrame:
         """The convergence trace as a DataFrame ``iteration, l1_delta, iteration_runtime_ms``."""
@@ -95,16 +100,16 @@ class PageRankRun:
         return spark.createDataFrame(self.trace, TRACE_SCHEMA)
 
     def release(self) -> None:
-        """Drop cached data held for ``ranks`` (its checkpoint files stay readable)."""
-        self.ranks.unpersist()
+        """Delete the run's intermediate folder; ``ranks`` is unreadable afterwards."""
+        if self._scratch is not None:
+            delete_path(self.ranks.sparkSession, self._scratch)
+            self._scratch = None
 
 
-def _reliable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once and write it to the checkpoint folder, cutting its lineage."""
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    written = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return written
+def _reliable(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as parquet at ``path`` and read it back, cutting its lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _node_state(
@@ -172,7 +177,7 @@ def run_pagerank(
     _validate(iterations, damping)
     keys = _by(by)
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    scratch = scratch_path(spark, "pagerank")
 
     pairs = (
         edges.groupBy(*keys, "src", "dst")
@@ -217,6 +222,7 @@ def run_pagerank(
     base = F.lit(1.0 - damping) * F.col("inv_n")
     current = state.select(*keys, "node", F.col("inv_n").alias("rank"), "deg", "nb")
     held: DataFrame | None = None
+    written: str | None = None
     history: list[tuple[int, float, int]] = []
     started = time.perf_counter()
     for i in range(1, iterations + 1):
@@ -240,8 +246,11 @@ def run_pagerank(
             "deg",
             "nb",
         )
+        stale = None
         if i == iterations or i % CHECKPOINT_EVERY == 0:
-            nxt, own = _reliable(updated), None
+            path = f"{scratch}/iter={i}"
+            nxt, own = _reliable(updated, path), None
+            stale, written = written, path
         else:
             nxt = own = updated.persist(StorageLevel.MEMORY_AND_DISK)
             nxt.count()
@@ -257,10 +266,12 @@ def run_pagerank(
         if held is not None:
             held.unpersist()
         held, current = own, nxt
+        if stale is not None:
+            delete_path(spark, stale)
     runtime_ms = int(round((time.perf_counter() - started) * 1000))
 
     if iterations == 0:
-        current = _reliable(current)
+        current = _reliable(current, f"{scratch}/iter=0")
     edge_table.unpersist()
     state.unpersist()
 
@@ -272,6 +283,7 @@ def run_pagerank(
         edge_count=edge_count,
         runtime_ms=runtime_ms,
         trace=history,
+        _scratch=scratch,
     )
 
 
