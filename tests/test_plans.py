@@ -48,3 +48,27 @@ def test_heavy_key_table_is_the_only_broadcast_in_salting(spark, sf001):
     p = plan(skew.salt_rows(e, heavy))
     assert "BroadcastHashJoin" in p
     assert "TakeOrderedAndProject" in p
+
+
+def test_pagerank_iteration_never_reshuffles_the_edge_table(spark, sf001, monkeypatch):
+    from netweave.operators import pagerank as pr
+
+    plans = []
+    write = pr._reliable
+
+    def spy(df, path):
+        plans.append(plan(df))
+        return write(df, path)
+
+    monkeypatch.setattr(pr, "_reliable", spy)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pr.run_pagerank(interaction_edges(spark, sf001), iterations=1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    lines = plans[0].splitlines()
+    join = next(i for i, l in enumerate(lines) if "SortMergeJoin" in l and "salt" in l)
+    scan = next(i for i, l in enumerate(lines) if i > join and "InMemoryTableScan" in l)
+    assert "salt" in lines[scan] and "w#" in lines[scan]
+    assert not any("Exchange" in l for l in lines[join:scan])
