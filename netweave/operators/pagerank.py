@@ -32,9 +32,11 @@ Execution plan, chosen for very large edge tables:
    no hub's edges sit in one task.
 3. Each iteration turns the current ranks into per-source shares
    ``rank / out_degree``, replicates a heavy source's share once per bucket
-   (the heavy table has at most as many rows as there are shuffle
+   (the heavy table has at most as many rows as the pair table has
    partitions), joins them to the persisted pairs, sums per target with
-   partial aggregation, and adds the base rank.  Only node-sized data moves.
+   partial aggregation, and adds the base rank to the current rank table,
+   which keeps the previous rank for the L1 trace.  Only node-sized data
+   moves.
 4. Each iteration's rank table is cached; every third one (and the last)
    is written as parquet into a folder of its own under the session's
    checkpoint folder and read back, which cuts the lineage, so losing an
@@ -220,7 +222,7 @@ def run_pagerank(
     pairs.unpersist()
 
     base = F.lit(1.0 - damping) * F.col("inv_n")
-    current = state.select(*keys, "node", F.col("inv_n").alias("rank"), "deg", "nb")
+    current = state.select(*keys, "node", F.col("inv_n").alias("rank"), "inv_n", "deg", "nb")
     held: DataFrame | None = None
     written: str | None = None
     history: list[tuple[int, float, int]] = []
@@ -239,10 +241,14 @@ def run_pagerank(
             .agg(F.sum(F.col("w") * F.col("share")).alias("incoming"))
             .withColumnRenamed("dst", "node")
         )
-        updated = state.join(contrib, keys + ["node"], "left").select(
+        # Joining the current table (not the constant node table) keeps the
+        # previous rank beside the new one, so the L1 change needs no join.
+        updated = current.join(contrib, keys + ["node"], "left").select(
             *keys,
             "node",
             (base + F.lit(damping) * F.coalesce(F.col("incoming"), F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("prev"),
+            "inv_n",
             "deg",
             "nb",
         )
@@ -256,12 +262,7 @@ def run_pagerank(
             nxt.count()
         elapsed_ms = int(round((time.perf_counter() - t0) * 1000))
         if trace:
-            delta = (
-                nxt.select(*keys, "node", F.col("rank").alias("_new"))
-                .join(current.select(*keys, "node", F.col("rank").alias("_old")), keys + ["node"])
-                .agg(F.sum(F.abs(F.col("_new") - F.col("_old"))).alias("l1"))
-                .first()["l1"]
-            )
+            delta = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("l1")).first()["l1"]
             history.append((i, float(delta or 0.0), elapsed_ms))
         if held is not None:
             held.unpersist()
