@@ -121,16 +121,19 @@ def _pairs(col):
     return col.cast("double") * (col.cast("double") - 1.0) / 2.0
 
 
-def local_clustering(undirected: DataFrame, top_k: int = 50) -> DataFrame:
+def local_clustering(
+    undirected: DataFrame, top_k: int = 50, tris: DataFrame | None = None
+) -> DataFrame:
     """Exact clustering of the ``top_k`` highest-degree nodes.
 
     Columns ``node, degree, triangle_count, local_clustering_coeff``; a
     missing count is 0 and the coefficient is 0 below degree 2.  The
     ``top_k`` table (at most ``top_k`` rows) is broadcast to filter triangle
-    memberships before they are counted.
+    memberships before they are counted.  ``tris`` may pass the graph's
+    triangles when they are already computed.
     """
     top = top_degree_nodes(undirected, top_k)
-    counts = _counts_for(triangles(undirected), top)
+    counts = _counts_for(tris if tris is not None else triangles(undirected), top)
     joined = top.join(counts, "node", "left").select(
         "node", "degree", F.coalesce(F.col("triangle_count"), F.lit(0)).alias("triangle_count")
     )
@@ -165,16 +168,26 @@ def approx_triangle_count(undirected: DataFrame, fraction: float = 0.3, seed: in
 
 
 def approx_local_clustering(
-    undirected: DataFrame, top_k: int = 50, fraction: float = 0.3, seed: int = 17
+    undirected: DataFrame,
+    top_k: int = 50,
+    fraction: float = 0.3,
+    seed: int = 17,
+    sampled_tris: DataFrame | None = None,
 ) -> DataFrame:
     """Estimated clustering of the ``top_k`` nodes of highest **exact** degree.
 
     Columns ``node, degree, sampled_triangle_count, closed_pairs_estimate,
     local_clustering_coeff_approx`` with ``closed_pairs_estimate =
     sampled_triangle_count / p^3``; 0 below degree 2; not clamped.
+    ``sampled_tris`` may pass the triangles of the same sample when they are
+    already computed.
     """
     top = top_degree_nodes(undirected, top_k)
-    sampled = triangles(sample_undirected(undirected, fraction, seed))
+    sampled = (
+        sampled_tris
+        if sampled_tris is not None
+        else triangles(sample_undirected(undirected, fraction, seed))
+    )
     counts = _counts_for(sampled, top)
     joined = top.join(counts, "node", "left").select(
         "node",
@@ -193,12 +206,31 @@ def approx_local_clustering(
     )
 
 
-def triangle_summary(undirected: DataFrame, fraction: float = 0.3, seed: int = 17) -> DataFrame:
+def triangle_summary(
+    undirected: DataFrame,
+    fraction: float = 0.3,
+    seed: int = 17,
+    tris: DataFrame | None = None,
+    sampled_tris: DataFrame | None = None,
+) -> DataFrame:
     """One row: ``undirected_edge_count, exact_triangle_count, sampled_triangle_count,
-    edge_sample_fraction, approx_triangle_estimate``."""
+    edge_sample_fraction, approx_triangle_estimate``.
+
+    ``tris`` and ``sampled_tris`` may pass already computed triangle sets of
+    the graph and of its sample.
+    """
     edges = undirected.agg(F.count(F.lit(1)).alias("undirected_edge_count"))
-    exact = triangle_count(undirected).withColumnRenamed("triangle_count", "exact_triangle_count")
-    approx = approx_triangle_count(undirected, fraction, seed)
+    exact_set = tris if tris is not None else triangles(undirected)
+    exact = exact_set.agg(F.count(F.lit(1)).alias("exact_triangle_count"))
+    sampled_set = (
+        sampled_tris
+        if sampled_tris is not None
+        else triangles(sample_undirected(undirected, fraction, seed))
+    )
+    approx = sampled_set.agg(F.count(F.lit(1)).alias("sampled_triangle_count")).select(
+        "sampled_triangle_count",
+        _scale_up(F.col("sampled_triangle_count"), fraction).alias("approx_triangle_estimate"),
+    )
     return (
         side_by_side(edges, exact, approx)
         .select(
