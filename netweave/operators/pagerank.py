@@ -363,7 +363,9 @@ def pagerank_convergence(
 ) -> DataFrame:
     """L1 change of the rank vector and wall-clock time of each iteration."""
     run = run_pagerank(edges, nodes, iterations, damping, trace=True)
-    return run.trace_frame()
+    trace = run.trace_frame()
+    run.release()
+    return trace
 
 
 def top_ranks(ranks: DataFrame, n: int = 20, by: Sequence[str] = ()) -> DataFrame:
@@ -405,4 +407,7 @@ def pagerank_summary(
     damping: float = 0.85,
 ) -> DataFrame:
     """One row: graph size, parameters and the wall-clock time of the iterations."""
-    return summary_frame(run_pagerank(edges, nodes, iterations, damping))
+    run = run_pagerank(edges, nodes, iterations, damping)
+    summary = summary_frame(run)
+    run.release()
+    return summary

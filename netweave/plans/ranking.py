@@ -102,6 +102,7 @@ def convergence_report(spark: SparkSession, tables: str) -> DataFrame:
     run = pr.run_pagerank(
         interaction_edges(spark, tables), listed_nodes(spark, tables), ITERATIONS, trace=True
     )
+    run.release()
     return reports.convergence_report(run.trace_frame(), run.node_count, run.edge_count)
 
 
