@@ -68,6 +68,8 @@ CHECKPOINT_EVERY = 3
 # whatever the session's shuffle width, so its partitions stay small on
 # huge inputs.
 ROWS_PER_PARTITION = 4_000_000
+# Largest proven row count of the heavy-source table that is broadcast.
+MAX_BROADCAST_HEAVY = 1_000_000
 TRACE_SCHEMA = "iteration int, l1_delta double, iteration_runtime_ms bigint"
 
 
@@ -204,9 +206,12 @@ def run_pagerank(
             raise ValueError("PageRank needs at least one node")
         state = state.withColumn("inv_n", F.lit(1.0 / node_count))
 
-    # Heavy sources are fewer than the pair table's partitions: each has
-    # more distinct targets than pairs / partitions.
-    salted = pairs.join(F.broadcast(heavy), keys + ["src"], "left").select(
+    # Every heavy source has more than ``per_bucket`` distinct targets, so
+    # there are at most pairs / per_bucket of them (with the default bucket
+    # size, fewer than the pair table's partitions).  Broadcast only then.
+    if pair_count // per_bucket <= MAX_BROADCAST_HEAVY:
+        heavy = F.broadcast(heavy)
+    salted = pairs.join(heavy, keys + ["src"], "left").select(
         *keys,
         "src",
         F.when(F.col("nb").isNull(), F.lit(0)).otherwise(salt_bucket(F.col("nb"), "dst")).alias(
