@@ -8,8 +8,8 @@ bucket; light keys keep salt 0 and one copy.  The join on ``(key, salt)``
 returns exactly the rows of the plain join.  Only inner and left joins are
 allowed: a right or full join would repeat unmatched replicated rows.
 
-The heavy-key table has at most ``k`` rows, which is the size bound that
-makes broadcasting it safe.
+The heavy-key table of :func:`heavy_keys` has at most ``k`` rows; Spark's
+size estimate knows that bound and broadcasts it.
 
 :func:`skew_scaling_study` measures plain against salted joins over growing
 samples of an edge table and checks that both give the same scores.
@@ -71,8 +71,14 @@ def _check_buckets(buckets: int) -> None:
 
 
 def _flag_heavy(df: DataFrame, heavy: DataFrame, key: str) -> DataFrame:
+    """Mark rows whose key is heavy.
+
+    No broadcast hint: a :func:`heavy_keys` table ends in ``LIMIT k``, so
+    Spark's size estimate is tiny and its own threshold check broadcasts it,
+    while a large table passed by a caller is joined by shuffling.
+    """
     marks = heavy.select(key).distinct().withColumn("_heavy", F.lit(True))
-    return df.join(F.broadcast(marks), key, "left")
+    return df.join(marks, key, "left")
 
 
 def salt_rows(
