@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from netweave.functions.columns import hash_keep
 from netweave.operators.graph import degrees, side_by_side, top_degree_nodes
+from netweave.session import scratch_path
 
 
 def _lower_first(d_a, id_a, d_b, id_b):
@@ -53,13 +54,16 @@ def oriented_edges(undirected: DataFrame) -> DataFrame:
 def _neighbour_chunks(oriented: DataFrame, chunk: int) -> DataFrame:
     """Each node's oriented out-neighbours as arrays of at most about ``chunk`` ids.
 
-    A node of degree ``d`` gets ``ceil(d / chunk)`` chunks and each neighbour
-    goes to the chunk picked by its hash, so no array (and no group behind
-    it) outgrows the chunk size, however large the graph.
+    A node of degree ``d`` gets ``parts = ceil(d / chunk)`` chunks and each
+    neighbour goes to the chunk picked by its hash, so no array (and no group
+    behind it) outgrows the chunk size, however large the graph.  Columns
+    ``x, parts, part, nbrs``.
     """
     parts = F.greatest(F.lit(1), F.ceil(F.col("dx") / F.lit(chunk))).cast("bigint")
-    tagged = oriented.select("x", "y", F.pmod(F.xxhash64("y"), parts).alias("part"))
-    return tagged.groupBy("x", "part").agg(F.collect_list("y").alias("nbrs"))
+    tagged = oriented.select("x", "y", parts.alias("parts")).withColumn(
+        "part", F.pmod(F.xxhash64("y"), F.col("parts"))
+    )
+    return tagged.groupBy("x", "parts", "part").agg(F.collect_list("y").alias("nbrs"))
 
 
 def triangles(undirected: DataFrame, chunk: int = 10_000) -> DataFrame:
@@ -72,11 +76,24 @@ def triangles(undirected: DataFrame, chunk: int = 10_000) -> DataFrame:
     chunk of each list, so every chunk pair is intersected once and no
     triangle is counted twice.  Compared with joining wedges, this shuffles
     one row per edge and chunk pair instead of one row per wedge.
+
+    The chunk table is written once under the session's checkpoint folder
+    and read by every branch, so the orientation is computed once.  An edge
+    whose source has a single chunk takes that chunk along directly; only
+    sources with several chunks need a join to meet all of them.
     """
-    o = oriented_edges(undirected)
-    chunks = _neighbour_chunks(o, chunk)
-    edges = o.select("x", "y")
-    with_x = edges.join(chunks.select("x", F.col("nbrs").alias("nx")), "x")
+    spark = undirected.sparkSession
+    path = scratch_path(spark, "triangles") + "/chunks"
+    _neighbour_chunks(oriented_edges(undirected), chunk).write.mode("overwrite").parquet(path)
+    chunks = spark.read.parquet(path)
+    single = chunks.where(F.col("parts") == 1).select(
+        "x", F.explode("nbrs").alias("y"), F.col("nbrs").alias("nx")
+    )
+    multi = chunks.where(F.col("parts") > 1)
+    multi_edges = multi.select("x", F.explode("nbrs").alias("y")).join(
+        multi.select("x", F.col("nbrs").alias("nx")), "x"
+    )
+    with_x = single.unionByName(multi_edges)
     with_both = with_x.join(chunks.select(F.col("x").alias("y"), F.col("nbrs").alias("ny")), "y")
     tri = with_both.select(
         "x", "y", F.explode(F.array_intersect("nx", "ny")).alias("z")
