@@ -40,16 +40,22 @@ def snapshot_days(edges: DataFrame) -> DataFrame:
 
 
 def daily_graph_size(edges: DataFrame) -> DataFrame:
-    """Per day: ``node_count`` (distinct endpoints) and ``edge_count`` (rows)."""
-    daily = daily_edges(edges)
-    nodes = (
-        daily.select("day", F.explode(F.array("src", "dst")).alias("node"))
-        .distinct()
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("node_count"))
+    """Per day: ``node_count`` (distinct endpoints) and ``edge_count`` (rows).
+
+    One pass: endpoint occurrences are counted per ``(day, node)`` and then
+    per day; clean edges have two different ends, so every row adds exactly
+    two occurrences and the row count is half their sum.
+    """
+    occurrences = (
+        daily_edges(edges)
+        .select("day", F.explode(F.array("src", "dst")).alias("node"))
+        .groupBy("day", "node")
+        .agg(F.count(F.lit(1)).alias("_seen"))
+    )
+    return occurrences.groupBy("day").agg(
+        F.count(F.lit(1)).alias("node_count"),
+        (F.sum("_seen") / 2).cast("bigint").alias("edge_count"),
     )
-    rows = daily.groupBy("day").agg(F.count(F.lit(1)).alias("edge_count"))
-    return nodes.join(rows, "day").select("day", "node_count", "edge_count")
 
 
 def temporal_pagerank(
