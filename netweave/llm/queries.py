@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from netweave.llm.mixing import mix
 from netweave.llm.near_duplicates import near_duplicates
+from netweave.llm.packing import pack, token_pieces
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +18,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their two-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"), words=2)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 3, 1 and 2 in turn, takes from each document."""
+    mixed = mix(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' tokens, placed in training sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(token_pieces(_table(spark, folder, "documents"), tokenizer))

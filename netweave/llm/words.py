@@ -74,17 +74,22 @@ def text_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), at
 
 
-def slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Runs of consecutive texts of about :data:`SLICE` bytes together."""
+def slices(offsets: np.ndarray, times: int = 1) -> Iterator[tuple[int, int]]:
+    """Runs of consecutive texts of about ``times`` :data:`SLICE` bytes together."""
     row, n = 0, len(offsets) - 1
     while row < n:
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + times * SLICE, "right")) - 1)
         yield row, min(end, n)
         row = min(end, n)
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE) -> Words:
-    """The words of texts, hashed after lower-casing A to Z.  ``offsets`` index ``data``."""
+def find_words(
+    data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE, kinds: np.ndarray | None = None
+) -> Words:
+    """The words of texts, hashed after lower-casing A to Z.  ``offsets`` index ``data``.
+
+    With ``kinds``, a number for each byte value, a word also ends between kinds 1 and 2.
+    """
     at = offsets - offsets[0]
     data = data[offsets[0] : offsets[-1]]
     n = len(data)
@@ -93,6 +98,9 @@ def find_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_
     inside = np.concatenate(([False], table[data], [False]))
     edge = np.zeros(n + 2, bool)
     edge[at + 1] = True  # a text's first byte begins a word whatever stands before it
+    if kinds is not None:
+        kind = kinds[data]
+        edge[2 : n + 1] |= kind[1:] * kind[:-1] == 2
     begins = inside[1:-1] & (~inside[:-2] | edge[1 : n + 1])
     stops = inside[1:-1] & (~inside[2:] | edge[2 : n + 2])
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
