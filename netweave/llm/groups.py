@@ -20,16 +20,21 @@ def _changes(batch: pa.RecordBatch, keys: list[str], last: tuple | None) -> np.n
 
 
 def in_groups(
-    df: DataFrame, keys: list[str], function: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str
+    df: DataFrame,
+    keys: list[str],
+    function: Callable[[pa.Table], Iterator[pa.RecordBatch]],
+    schema: str,
+    together: int = 1,
 ) -> DataFrame:
     """``function`` applied to the rows of each distinct ``keys`` (not null) as an Arrow table.
 
-    The caller keeps groups small by dealing large ones into numbered parts.
+    The caller keeps groups small by dealing large ones into numbered parts.  Whole groups
+    are handed over in one table until it has ``together`` rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        last = None
+        last, rows = None, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -38,9 +43,10 @@ def in_groups(
             for cut in [*cuts, batch.num_rows]:
                 if cut > previous:
                     held.append(batch.slice(previous, cut - previous))
-                if cut < batch.num_rows and held:
+                    rows += cut - previous
+                if cut < batch.num_rows and rows >= together:
                     yield from function(pa.Table.from_batches(held))
-                    held = []
+                    held, rows = [], 0
                 previous = cut
             last = tuple(batch.column(k)[batch.num_rows - 1].as_py() for k in keys)
         if held:

@@ -30,7 +30,10 @@ PIVOT, SETTLED, MEMBER, VISITOR = range(4)
 
 
 def _join_up(table: pa.Table, compare: Compare) -> Iterator[pa.RecordBatch]:
-    """Links that join separate members, and a row without ``b`` for each stray."""
+    """Links that join separate members, and a row without ``b`` for each stray of a group in several parts.
+
+    In the second round, whose tables have no ``parts``, only visitors are compared.
+    """
     nodes = table.column("node").to_numpy()
     roles = table.column("role").to_numpy()
     order = np.argsort(roles, kind="stable")
@@ -39,7 +42,7 @@ def _join_up(table: pa.Table, compare: Compare) -> Iterator[pa.RecordBatch]:
     settled = order[0]
     if roles[settled] == SETTLED:
         labels[roles == SETTLED] = settled
-    visited = (roles == VISITOR).any()
+    visited = "parts" not in table.column_names
     found: list[tuple[int, int | None]] = []
     for i in order:
         if (visited and roles[i] != VISITOR) or (roles[i] != PIVOT and labels[i] == labels[settled]):
@@ -50,7 +53,7 @@ def _join_up(table: pa.Table, compare: Compare) -> Iterator[pa.RecordBatch]:
             if label != labels[i]:
                 found.append((nodes[i], nodes[j]))
                 labels[labels == labels[i]] = label
-    if not visited:
+    if not visited and table.column("parts")[0].as_py() > 1:
         found += [(nodes[i], None) for i in np.flatnonzero(labels != labels[settled])]
     if found:
         a, b = zip(*found, strict=True)
@@ -79,6 +82,7 @@ def find_links(members: DataFrame, payloads: DataFrame, compare: Compare, limit:
         "node",
         F.when(is_pivot, PIVOT).otherwise(MEMBER).alias("role"),
         F.explode(F.when(is_pivot, everywhere).otherwise(F.array(own))).alias("part"),
+        "parts",
     )
 
     def join_up(table: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -13,17 +13,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netweave.llm.storage import saved
 from netweave.llm.words import count_words
 
 
+def _key() -> Column:
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def with_word_counts(docs: DataFrame) -> DataFrame:
     """``doc_id, source, size, key``: each document's number of words and its random key.
 
-    The key comes from the id and the text, so it is the same in every run.
+    The key comes from the row itself, so it is the same in every run.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,7 +38,7 @@ def with_word_counts(docs: DataFrame) -> DataFrame:
                 ["doc_id", "source", "size", "key"],
             )
 
-    keyed = docs.select("doc_id", "source", "text", F.xxhash64("doc_id", "text").alias("key"))
+    keyed = docs.select("doc_id", "source", "text", _key().alias("key"))
     return keyed.mapInArrow(run, "doc_id bigint, source string, size bigint, key bigint")
 
 
@@ -122,3 +126,19 @@ def mix(
     return placed.select(
         "doc_id", "key", "size", "source_size", "target", (full * F.col("size") + last).cast("bigint").alias("taken")
     )
+
+
+def mixed_copies(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it: whole documents, some of them repeated.
+
+    Takes the options of :func:`mix`.  Of rows with equal ``doc_id``, ``source`` and text one
+    stands for all.
+    """
+    copies = (
+        mix(docs, whole=True, **options)
+        .where("taken > 0")
+        .groupBy("key")
+        .agg(F.sum(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    )
+    chosen = docs.withColumn("key", _key()).join(copies, "key").dropDuplicates(["key"])
+    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)

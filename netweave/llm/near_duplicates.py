@@ -30,7 +30,7 @@ from netweave.llm.matching import find_links
 from netweave.llm.storage import saved
 from netweave.llm.words import find_words, mix, shingles, slices, text_parts
 
-SKETCHES = "doc_id bigint, n_shingles bigint, low bigint, high bigint, sketch array<bigint>"
+SKETCHES = "doc_id bigint, text_hash bigint, n_shingles bigint, low bigint, high bigint, sketch array<bigint>"
 
 
 def needed_overlap(size: int, retained: int, percent: int) -> int:
@@ -77,15 +77,16 @@ def sketches(docs: DataFrame, words: int, retained: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_hash"),
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(low, np.uint64).view(np.int64)),
                     pa.array(np.array(high, np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
                 ],
-                ["doc_id", "n_shingles", "low", "high", "sketch"],
+                ["doc_id", "text_hash", "n_shingles", "low", "high", "sketch"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, SKETCHES)
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, SKETCHES)
 
 
 def _rare_values(distinct: DataFrame, retained: int, percent: int) -> DataFrame:
@@ -228,7 +229,7 @@ def near_duplicates(
     task_values: int = 2_000_000,
     family: int = 4096,
 ) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for each row of ``doc_id, text``.
+    """``doc_id, n_shingles, component_id, kept, text_hash`` for each row of ``doc_id, text``.
 
     Documents are linked when at least ``percent`` of all their distinct ``words``-word
     shingles are common to both.  ``component_id`` is the smallest ``doc_id`` that links
@@ -270,4 +271,18 @@ def near_duplicates(
         "n_shingles",
         F.coalesce(component, "doc_id").alias("component_id"),
         F.coalesce(component.eqNullSafe(F.col("doc_id")) | component.isNull(), F.lit(True)).alias("kept"),
+        "text_hash",
     )
+
+
+def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest ``doc_id``.
+
+    Takes the options of :func:`near_duplicates`.  Of rows with equal ``doc_id`` and text one stays.
+    """
+    gone = near_duplicates(docs, **options).where("not kept").select(
+        F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")
+    )
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("text_hash") == F.col("gone_hash"))
+    return hashed.join(gone, same, "left_anti").dropDuplicates(["doc_id", "text_hash"]).select(*docs.columns)

@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netweave.llm.lines import drop_repeated_lines
 from netweave.llm.mixing import mix
 from netweave.llm.near_duplicates import near_duplicates
 from netweave.llm.packing import pack, token_pieces
+from netweave.llm.quality import judge
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +32,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' tokens, placed in training sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack(token_pieces(_table(spark, folder, "documents"), tokenizer))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that repeat, or nearly repeat, an earlier one."""
+    cleaned = drop_repeated_lines(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "dropped_lines")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document and whether the rules keep it."""
+    return judge(_table(spark, folder, "documents")).drop("text_hash")

@@ -111,6 +111,13 @@ def find_words(
     return Words(data, starts, ends, np.searchsorted(starts, at), hashes)
 
 
+def sequence_hashes(words: Words) -> np.ndarray:
+    """A hash of all words of each text in their order."""
+    up, down = _powers_to(len(words.hashes) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words.hashes * up[: len(words.hashes)])))
+    return mix((sums[words.first[1:]] - sums[words.first[:-1]]) * down[words.first[:-1]])
+
+
 def prefix_hashes(words: Words, size: int) -> np.ndarray:
     """A hash of each word's first ``size`` bytes (of all of it, if shorter)."""
     up, down = _powers_to(len(words.data) + 1)
