@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from netweave.session import shuffle_partitions
+
 
 def _changes(batch: pa.RecordBatch, keys: list[str], last: tuple | None) -> np.ndarray:
     """Rows at which a new group begins."""
@@ -29,7 +31,8 @@ def in_groups(
     """``function`` applied to the rows of each distinct ``keys`` (not null) as an Arrow table.
 
     The caller keeps groups small by dealing large ones into numbered parts.  Whole groups
-    are handed over in one table until it has ``together`` rows.
+    are handed over in one table until it has ``together`` rows.  The number of tasks is
+    fixed, since small groups may still take long and must not be merged into few tasks.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,4 +55,4 @@ def in_groups(
         if held:
             yield from function(pa.Table.from_batches(held))
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)

@@ -22,10 +22,16 @@ from pyspark.sql import functions as F
 from netweave.llm.groups import in_groups
 from netweave.llm.storage import saved
 
-#: Given the payloads of some rows, returns a function that tells which rows row ``i`` is similar to.
-Compare = Callable[[pa.ChunkedArray], Callable[[int], np.ndarray]]
+#: Given the payloads of some rows, returns two functions: which rows row ``i`` may be similar
+#: to, and which of given rows it is similar to (null where the first already decides).
+Compare = Callable[
+    [pa.ChunkedArray],
+    tuple[Callable[[int], np.ndarray], Callable[[int, np.ndarray], np.ndarray] | None],
+]
 
 FOUND = "group bigint, a bigint, b bigint"
+#: Rows that are compared at first; often one of them already settles the matter.
+FIRST_STEP = 16
 PIVOT, SETTLED, MEMBER, VISITOR = range(4)
 
 
@@ -37,7 +43,7 @@ def _join_up(table: pa.Table, compare: Compare) -> Iterator[pa.RecordBatch]:
     nodes = table.column("node").to_numpy()
     roles = table.column("role").to_numpy()
     order = np.argsort(roles, kind="stable")
-    similar = compare(table.column("payload"))
+    likely, similar = compare(table.column("payload"))
     labels = np.arange(len(nodes))
     settled = order[0]
     if roles[settled] == SETTLED:
@@ -47,12 +53,16 @@ def _join_up(table: pa.Table, compare: Compare) -> Iterator[pa.RecordBatch]:
     for i in order:
         if (visited and roles[i] != VISITOR) or (roles[i] != PIVOT and labels[i] == labels[settled]):
             continue
-        near = np.flatnonzero(similar(i))
-        others, at = np.unique(labels[near], return_index=True)
-        for label, j in zip(others, near[at], strict=True):
-            if label != labels[i]:
+        rest, step = likely(i), FIRST_STEP if similar else len(nodes)
+        while len(rest := rest[labels[rest] != labels[i]]):
+            near = rest[:step]
+            if similar:
+                near = near[similar(i, near)]
+            others, at = np.unique(labels[near], return_index=True)
+            for label, j in zip(others, near[at], strict=True):
                 found.append((nodes[i], nodes[j]))
                 labels[labels == labels[i]] = label
+            rest, step = rest[step:], 4 * step
     if not visited and table.column("parts")[0].as_py() > 1:
         found += [(nodes[i], None) for i in np.flatnonzero(labels != labels[settled])]
     if found:

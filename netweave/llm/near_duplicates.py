@@ -154,9 +154,9 @@ def jaccard(percent: int):
 
         def similar(i: int) -> np.ndarray:
             both = shared(i)
-            return 100 * both >= percent * (sizes + sizes[i] - both)
+            return np.flatnonzero(100 * both >= percent * (sizes + sizes[i] - both))
 
-        return similar
+        return similar, None
 
     return compare
 
