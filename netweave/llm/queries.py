@@ -5,12 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from netweave.llm.archives import archive_pages, read_pages
+from netweave.llm.licences import scan_licences
 from netweave.llm.lines import drop_repeated_lines
 from netweave.llm.mixing import mix
 from netweave.llm.near_duplicates import near_duplicates
+from netweave.llm.nearest import nearest_neighbours
 from netweave.llm.packing import pack, token_pieces
 from netweave.llm.quality import judge
+from netweave.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +48,32 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of every document and whether the rules keep it."""
     return judge(_table(spark, folder, "documents")).drop("text_hash")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and tags in every document."""
+    return scan_licences(_table(spark, folder, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors to each whose id is a multiple of 100."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What a web archive written from all pages holds when read back."""
+    pages = read_pages(spark, archive_pages(_table(spark, folder, "pages")))
+    digest = F.sha2("payload", 256)
+    responses = pages.where("record_type = 'response'").select(
+        "page_id", F.octet_length("payload").cast("bigint").alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to"
+    )
+    revisits = pages.where("record_type = 'revisit'").select(
+        "page_id", F.col("full_bytes").alias("payload_bytes"), F.col("full_digest").alias("payload_digest"), "record_type", "refers_to"
+    )
+    return responses.unionByName(revisits)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a classifier that never saw a fifth of the labels."""
+    return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
