@@ -14,6 +14,7 @@ from netweave.llm.mixing import mix
 from netweave.llm.near_duplicates import near_duplicates
 from netweave.llm.nearest import nearest_neighbours
 from netweave.llm.packing import pack, token_pieces
+from netweave.llm.passages import repeated_passages
 from netweave.llm.quality import judge
 from netweave.llm.toxicity import score_toxicity
 
@@ -77,3 +78,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document by a classifier that never saw a fifth of the labels."""
     return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that stand in more than one document."""
+    return repeated_passages(_table(spark, folder, "documents"))
