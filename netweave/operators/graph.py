@@ -89,21 +89,22 @@ def unlisted_endpoints(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return touches.join(nodes.select("node").distinct(), "node", "left_anti")
 
 
-def undirected_edges(edges: DataFrame) -> DataFrame:
-    """Distinct unordered pairs ``(u, v)`` with ``u < v`` in text order.
+def undirected_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct unordered pairs ``(u, v)`` with ``u < v`` in text order (per ``by`` group).
 
     Repeats and reversed edges merge; self-loops must already be removed.
     """
     return edges.select(
-        F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")
+        *_by(by), F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")
     ).distinct()
 
 
-def degrees(undirected: DataFrame) -> DataFrame:
+def degrees(undirected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct neighbours per node of a simple undirected graph, as ``node, degree``."""
+    keys = _by(by)
     return (
-        undirected.select(F.explode(F.array("u", "v")).alias("node"))
-        .groupBy("node")
+        undirected.select(*keys, F.explode(F.array("u", "v")).alias("node"))
+        .groupBy(*keys, "node")
         .agg(F.count(F.lit(1)).alias("degree"))
     )
 

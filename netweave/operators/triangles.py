@@ -20,11 +20,13 @@ and may exceed 1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netweave.functions.columns import hash_keep
-from netweave.operators.graph import degrees, side_by_side, top_degree_nodes
+from netweave.operators.graph import _by, degrees, side_by_side, top_degree_nodes
 from netweave.session import scratch_path
 
 
@@ -33,73 +35,116 @@ def _lower_first(d_a, id_a, d_b, id_b):
     return (d_a < d_b) | ((d_a == d_b) & (id_a < id_b))
 
 
-def oriented_edges(undirected: DataFrame) -> DataFrame:
-    """Edges ``x -> y`` oriented from lower to higher ``(degree, id)``.
-
-    Columns ``x, y, dx, dy`` (the endpoints' degrees in the undirected graph).
-    """
-    deg = degrees(undirected)
-    du = deg.select(F.col("node").alias("u"), F.col("degree").alias("du"))
-    dv = deg.select(F.col("node").alias("v"), F.col("degree").alias("dv"))
-    e = undirected.join(du, "u").join(dv, "v")
+def oriented_edges(undirected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Edges ``x -> y`` oriented from lower to higher ``(degree, id)``, per ``by`` group."""
+    keys = _by(by)
+    deg = degrees(undirected, keys)
+    du = deg.select(*keys, F.col("node").alias("u"), F.col("degree").alias("du"))
+    dv = deg.select(*keys, F.col("node").alias("v"), F.col("degree").alias("dv"))
+    e = undirected.join(du, [*keys, "u"]).join(dv, [*keys, "v"])
     u_first = _lower_first(F.col("du"), F.col("u"), F.col("dv"), F.col("v"))
     return e.select(
+        *keys,
         F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("x"),
         F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("y"),
-        F.when(u_first, F.col("du")).otherwise(F.col("dv")).alias("dx"),
-        F.when(u_first, F.col("dv")).otherwise(F.col("du")).alias("dy"),
     )
 
 
-def _neighbour_chunks(oriented: DataFrame, chunk: int) -> DataFrame:
+def _shares(count: Column, size: int) -> Column:
+    """How many shares of at most about ``size`` rows ``count`` rows make, at least one."""
+    return F.greatest(F.lit(1), F.ceil(count / F.lit(size))).cast("int")
+
+
+def _neighbour_chunks(
+    oriented: DataFrame, keys: list[str], chunk: int, rows_per_bucket: int
+) -> DataFrame:
     """Each node's oriented out-neighbours as arrays of at most about ``chunk`` ids.
 
-    A node of degree ``d`` gets ``parts = ceil(d / chunk)`` chunks and each
-    neighbour goes to the chunk picked by its hash, so no array (and no group
-    behind it) outgrows the chunk size, however large the graph.  Columns
-    ``x, parts, part, nbrs``.
+    A node with ``d`` out-neighbours gets ``parts = ceil(d / chunk)`` chunks
+    and each neighbour goes to the chunk picked by its hash.  ``buckets``
+    tells over how many join keys the edges into the node are spread.
+    Columns ``[by...,] x, parts, buckets, part, nbrs``; an entry of ``nbrs`` is a
+    neighbour ``y`` and its own number of buckets ``into``, null when it has no
+    out-neighbours, since no triangle closes over such an edge.
     """
-    parts = F.greatest(F.lit(1), F.ceil(F.col("dx") / F.lit(chunk))).cast("bigint")
-    tagged = oriented.select("x", "y", parts.alias("parts")).withColumn(
-        "part", F.pmod(F.xxhash64("y"), F.col("parts"))
+    outs = oriented.groupBy(*keys, F.col("x").alias("node")).agg(F.count(F.lit(1)).alias("outs"))
+    ins = oriented.groupBy(*keys, F.col("y").alias("node")).agg(F.count(F.lit(1)).alias("ins"))
+    sizes = outs.join(ins, [*keys, "node"], "left").select(
+        *keys,
+        "node",
+        _shares(F.col("outs"), chunk).alias("parts"),
+        _shares(F.coalesce("ins", F.lit(0)), rows_per_bucket).alias("buckets"),
+    )
+    into = sizes.select(*keys, F.col("node").alias("y"), F.col("buckets").alias("into"))
+    return (
+        oriented.join(sizes.withColumnRenamed("node", "x"), [*keys, "x"])
+        .join(into, [*keys, "y"], "left")
+        .withColumn("part", F.pmod(F.xxhash64("y"), F.col("parts")).cast("int"))
+        .groupBy(*keys, "x", "parts", "buckets", "part")
+        .agg(F.collect_list(F.struct("y", "into")).alias("nbrs"))
     )
-    return tagged.groupBy("x", "parts", "part").agg(F.collect_list("y").alias("nbrs"))
 
 
-def triangles(undirected: DataFrame, chunk: int = 10_000) -> DataFrame:
-    """Every triangle once, as ``a < b < c`` in text order.
+def edges_to_close(chunks: DataFrame, keys: list[str]) -> DataFrame:
+    """Edges ``x -> y`` that a triangle may close over, with the out-neighbours ``nx`` of ``x``.
+
+    An edge comes once for each chunk of its source.  ``salt`` spreads the edges into a
+    node over its buckets.
+    """
+    salt = F.pmod(F.xxhash64("x"), F.col("e.into")).cast("int").alias("salt")
+    usable = F.explode(F.filter("nbrs", lambda n: n["into"].isNotNull())).alias("e")
+    ids = F.col("nbrs.y").alias("nx")
+    single = chunks.where("parts = 1").select(*keys, "x", usable, ids)
+    several = chunks.where("parts > 1")
+    meeting = several.select(*keys, "x", "parts", usable).select(
+        *keys, "x", "e", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    )
+    met = meeting.join(several.select(*keys, "x", "part", ids), [*keys, "x", "part"])
+    return single.unionByName(met.drop("part")).select(*keys, "x", F.col("e.y").alias("y"), salt, "nx")
+
+
+def triangles(
+    undirected: DataFrame,
+    chunk: int = 1_000,
+    by: Sequence[str] = (),
+    rows_per_bucket: int = 10_000,
+) -> DataFrame:
+    """Every triangle once, as ``a < b < c`` in text order, per ``by`` group.
 
     For every oriented edge ``x -> y`` the common out-neighbours of ``x``
     and ``y`` close triangles ``(x, y, z)``; with the degree orientation each
     triangle is found on exactly one edge.  The out-neighbour lists travel
     as bounded chunks (see ``chunk``): a common neighbour lies in exactly one
     chunk of each list, so every chunk pair is intersected once and no
-    triangle is counted twice.  Compared with joining wedges, this shuffles
-    one row per edge and chunk pair instead of one row per wedge.
+    triangle is counted twice.
+
+    Edges into a node without out-neighbours close nothing and are dropped
+    before any list is attached; edges into other hubs are spread over join
+    keys of about ``rows_per_bucket`` rows, each with its own copy of the
+    hub's (short) list.
 
-    The chunk table is written once under the session's checkpoint folder
-    and read by every branch, so the orientation is computed once.  An edge
-    whose source has a single chunk takes that chunk along directly; only
-    sources with several chunks need a join to meet all of them.
+    The oriented edges and the chunks are written under the session's
+    checkpoint folder.  :func:`netweave.session.scratch_tables` deletes them.
     """
+    keys = _by(by)
     spark = undirected.sparkSession
-    path = scratch_path(spark, "triangles") + "/chunks"
-    _neighbour_chunks(oriented_edges(undirected), chunk).write.mode("overwrite").parquet(path)
-    chunks = spark.read.parquet(path)
-    single = chunks.where(F.col("parts") == 1).select(
-        "x", F.explode("nbrs").alias("y"), F.col("nbrs").alias("nx")
+    path = scratch_path(spark, "triangles")
+    oriented_edges(undirected, keys).write.parquet(f"{path}/edges")
+    oriented = spark.read.parquet(f"{path}/edges")
+    _neighbour_chunks(oriented, keys, chunk, rows_per_bucket).write.parquet(f"{path}/chunks")
+    chunks = spark.read.parquet(f"{path}/chunks")
+    lists = chunks.select(
+        *keys,
+        F.col("x").alias("y"),
+        F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt"),
+        F.col("nbrs.y").alias("ny"),
     )
-    multi = chunks.where(F.col("parts") > 1)
-    multi_edges = multi.select("x", F.explode("nbrs").alias("y")).join(
-        multi.select("x", F.col("nbrs").alias("nx")), "x"
-    )
-    with_x = single.unionByName(multi_edges)
-    with_both = with_x.join(chunks.select(F.col("x").alias("y"), F.col("nbrs").alias("ny")), "y")
-    tri = with_both.select(
-        "x", "y", F.explode(F.array_intersect("nx", "ny")).alias("z")
-    ).select(F.array_sort(F.array("x", "y", "z")).alias("t"))
+    closed = edges_to_close(chunks, keys).join(lists, [*keys, "y", "salt"])
+    tri = closed.select(
+        *keys, "x", "y", F.explode(F.array_intersect("nx", "ny")).alias("z")
+    ).select(*keys, F.array_sort(F.array("x", "y", "z")).alias("t"))
     return tri.select(
-        F.col("t")[0].alias("a"), F.col("t")[1].alias("b"), F.col("t")[2].alias("c")
+        *keys, F.col("t")[0].alias("a"), F.col("t")[1].alias("b"), F.col("t")[2].alias("c")
     )
 
 
@@ -117,11 +162,22 @@ def node_triangle_counts(tris: DataFrame) -> DataFrame:
     )
 
 
-def _counts_for(tris: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Triangle counts restricted to the (small) ``chosen`` node set before aggregating."""
-    members = tris.select(F.explode(F.array("a", "b", "c")).alias("node"))
+def _counts_for(undirected: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Triangles at each of a few ``chosen`` nodes: the edges between two of its neighbours.
+
+    Every node near a chosen one gets the list of those it is near to, at most as
+    long as ``chosen``; an edge counts for what the lists of its two ends share.
+    """
+    ends = undirected.unionByName(undirected.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    near = (
+        ends.join(chosen.select(F.col("node").alias("u")), "u")
+        .groupBy("v")
+        .agg(F.collect_list("u").alias("near"))
+    )
     return (
-        members.join(F.broadcast(chosen.select("node")), "node", "left_semi")
+        undirected.join(near.select(F.col("v").alias("u"), F.col("near").alias("near_u")), "u")
+        .join(near.withColumnRenamed("near", "near_v"), "v")
+        .select(F.explode(F.array_intersect("near_u", "near_v")).alias("node"))
         .groupBy("node")
         .agg(F.count(F.lit(1)).alias("triangle_count"))
     )
@@ -138,19 +194,16 @@ def _pairs(col):
     return col.cast("double") * (col.cast("double") - 1.0) / 2.0
 
 
-def local_clustering(
-    undirected: DataFrame, top_k: int = 50, tris: DataFrame | None = None
-) -> DataFrame:
+def local_clustering(undirected: DataFrame, top_k: int = 50) -> DataFrame:
     """Exact clustering of the ``top_k`` highest-degree nodes.
 
     Columns ``node, degree, triangle_count, local_clustering_coeff``; a
-    missing count is 0 and the coefficient is 0 below degree 2.  The
-    ``top_k`` table (at most ``top_k`` rows) is broadcast to filter triangle
-    memberships before they are counted.  ``tris`` may pass the graph's
-    triangles when they are already computed.
+    missing count is 0 and the coefficient is 0 below degree 2.  Only
+    edges between neighbours of these nodes are counted; the graph's other
+    triangles are never listed.
     """
     top = top_degree_nodes(undirected, top_k)
-    counts = _counts_for(tris if tris is not None else triangles(undirected), top)
+    counts = _counts_for(undirected, top)
     joined = top.join(counts, "node", "left").select(
         "node", "degree", F.coalesce(F.col("triangle_count"), F.lit(0)).alias("triangle_count")
     )
@@ -189,23 +242,15 @@ def approx_local_clustering(
     top_k: int = 50,
     fraction: float = 0.3,
     seed: int = 17,
-    sampled_tris: DataFrame | None = None,
 ) -> DataFrame:
     """Estimated clustering of the ``top_k`` nodes of highest **exact** degree.
 
     Columns ``node, degree, sampled_triangle_count, closed_pairs_estimate,
     local_clustering_coeff_approx`` with ``closed_pairs_estimate =
     sampled_triangle_count / p^3``; 0 below degree 2; not clamped.
-    ``sampled_tris`` may pass the triangles of the same sample when they are
-    already computed.
     """
     top = top_degree_nodes(undirected, top_k)
-    sampled = (
-        sampled_tris
-        if sampled_tris is not None
-        else triangles(sample_undirected(undirected, fraction, seed))
-    )
-    counts = _counts_for(sampled, top)
+    counts = _counts_for(sample_undirected(undirected, fraction, seed), top)
     joined = top.join(counts, "node", "left").select(
         "node",
         "degree",
@@ -223,38 +268,16 @@ def approx_local_clustering(
     )
 
 
-def triangle_summary(
-    undirected: DataFrame,
-    fraction: float = 0.3,
-    seed: int = 17,
-    tris: DataFrame | None = None,
-    sampled_tris: DataFrame | None = None,
-) -> DataFrame:
+def triangle_summary(undirected: DataFrame, fraction: float = 0.3, seed: int = 17) -> DataFrame:
     """One row: ``undirected_edge_count, exact_triangle_count, sampled_triangle_count,
-    edge_sample_fraction, approx_triangle_estimate``.
-
-    ``tris`` and ``sampled_tris`` may pass already computed triangle sets of
-    the graph and of its sample.
-    """
+    edge_sample_fraction, approx_triangle_estimate``."""
     edges = undirected.agg(F.count(F.lit(1)).alias("undirected_edge_count"))
-    exact_set = tris if tris is not None else triangles(undirected)
-    exact = exact_set.agg(F.count(F.lit(1)).alias("exact_triangle_count"))
-    sampled_set = (
-        sampled_tris
-        if sampled_tris is not None
-        else triangles(sample_undirected(undirected, fraction, seed))
-    )
-    approx = sampled_set.agg(F.count(F.lit(1)).alias("sampled_triangle_count")).select(
+    exact = triangle_count(undirected).withColumnRenamed("triangle_count", "exact_triangle_count")
+    approx = approx_triangle_count(undirected, fraction, seed)
+    return side_by_side(edges, exact, approx).select(
+        "undirected_edge_count",
+        "exact_triangle_count",
         "sampled_triangle_count",
-        _scale_up(F.col("sampled_triangle_count"), fraction).alias("approx_triangle_estimate"),
-    )
-    return (
-        side_by_side(edges, exact, approx)
-        .select(
-            "undirected_edge_count",
-            "exact_triangle_count",
-            "sampled_triangle_count",
-            F.lit(float(fraction)).alias("edge_sample_fraction"),
-            "approx_triangle_estimate",
-        )
+        F.lit(float(fraction)).alias("edge_sample_fraction"),
+        "approx_triangle_estimate",
     )

@@ -22,11 +22,10 @@ from netweave.operators.temporal import daily_edges, rank_volatility
 from netweave.operators.triangles import (
     approx_local_clustering,
     local_clustering,
-    sample_undirected,
     triangle_summary,
-    triangles,
 )
 from netweave.plans import reports
+from netweave.session import scratch_tables
 from netweave.sources.results import RESULT_SCHEMAS, read_result, write_table
 
 
@@ -65,28 +64,19 @@ def triangle_job(
     seed: int = 17,
 ) -> DataFrame:
     """Exact and sampled triangles; stores the two clustering tables and
-    ``triangle_summary`` and returns the summary.
-
-    Each triangle set (exact and sampled) is enumerated once and shared by
-    the tables that need it.
-    """
+    ``triangle_summary`` and returns the summary."""
     und = undirected_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    tris = triangles(und).persist(StorageLevel.MEMORY_AND_DISK)
-    sampled = triangles(sample_undirected(und, fraction, seed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        exact = local_clustering(und, top_k, tris).orderBy(
-            F.desc("triangle_count"), F.asc("node")
-        )
-        approx = approx_local_clustering(und, top_k, fraction, seed, sampled).orderBy(
-            F.desc("closed_pairs_estimate"), F.asc("node")
-        )
-        summary = triangle_summary(und, fraction, seed, tris, sampled)
-        write_table(exact, output, "triangle_high_degree_clustering", single_file=True)
-        write_table(approx, output, "triangle_high_degree_clustering_approx", single_file=True)
-        write_table(summary, output, "triangle_summary", single_file=True)
+        with scratch_tables(edges.sparkSession):
+            exact = local_clustering(und, top_k).orderBy(F.desc("triangle_count"), F.asc("node"))
+            approx = approx_local_clustering(und, top_k, fraction, seed).orderBy(
+                F.desc("closed_pairs_estimate"), F.asc("node")
+            )
+            write_table(exact, output, "triangle_high_degree_clustering", single_file=True)
+            write_table(approx, output, "triangle_high_degree_clustering_approx", single_file=True)
+            summary = triangle_summary(und, fraction, seed)
+            write_table(summary, output, "triangle_summary", single_file=True)
     finally:
-        sampled.unpersist()
-        tris.unpersist()
         und.unpersist()
     return _read_back(edges, output, "triangle_summary")
 
@@ -107,8 +97,7 @@ def temporal_job(
             F.asc("day"), F.desc("rank"), F.asc("node")
         )
         write_table(by_day, output, "temporal_pagerank_by_day")
-        by_day_stored = _read_back(edges, output, "temporal_pagerank_by_day")
-        vol = rank_volatility(by_day_stored).orderBy(
+        vol = rank_volatility(run.ranks).orderBy(
             F.desc("rank_volatility"), F.desc("rank_range"), F.asc("node")
         )
         write_table(vol, output, "temporal_volatility")

@@ -12,10 +12,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
+_SCOPES: list[list[str]] = []
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -40,7 +43,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/netweave-{label}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark)}/netweave-{label}-{uuid.uuid4().hex}"
+    if _SCOPES:
+        _SCOPES[-1].append(path)
+    return path
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables that operators write inside the ``with`` block.
+
+    Results must be written or collected before the block ends.  The tables go
+    after a failure, too.
+    """
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield
+    finally:
+        _SCOPES.remove(made)
+        for path in made:
+            delete_path(spark, path)
 
 
 def delete_path(spark: SparkSession, path: str) -> None:
