@@ -73,9 +73,12 @@ def unit_hash(seed: int, *cols: str | Column) -> Column:
     """A reproducible 32-bit number per row from the seed and the given values.
 
     The same inputs give the same number on any partitioning and in any
-    engine that has MD5, which makes the samples below checkable.
+    engine that has MD5, which makes the samples below checkable.  Each value
+    follows its length (-1 for null), so different rows never read alike.
     """
-    key = F.concat_ws("|", F.lit(str(seed)), *[_col(c).cast("string") for c in cols])
+    texts = [_col(c).cast("string") for c in cols]
+    parts = [part for t in texts for part in (F.coalesce(F.length(t), F.lit(-1)).cast("string"), t)]
+    key = F.concat_ws("|", F.lit(str(seed)), *parts)
     return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
 
 

@@ -49,7 +49,7 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -68,8 +68,6 @@ CHECKPOINT_EVERY = 3
 # whatever the session's shuffle width, so its partitions stay small on
 # huge inputs.
 ROWS_PER_PARTITION = 4_000_000
-# Largest proven row count of the heavy-source table that is broadcast.
-MAX_BROADCAST_HEAVY = 1_000_000
 TRACE_SCHEMA = "iteration int, l1_delta double, iteration_runtime_ms bigint"
 
 
@@ -116,6 +114,20 @@ def _reliable(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _with_group_sizes(nodes: DataFrame, sizes: DataFrame, keys: list[str]) -> DataFrame:
+    """``nodes`` with its group's row of ``sizes``; each group is spread over many join keys."""
+    width = shuffle_partitions(nodes.sparkSession)
+    dealt = nodes.withColumn("_share", salt_bucket(width, "node"))
+    copies = sizes.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+    return dealt.join(copies, [*keys, "_share"]).drop("_share")
+
+
+def _salted_pairs(pairs: DataFrame, heavy: DataFrame, keys: list[str]) -> DataFrame:
+    """Weighted pairs with a ``salt`` that spreads each heavy source over its ``nb`` buckets."""
+    salt = F.when(F.col("nb").isNull(), F.lit(0)).otherwise(salt_bucket(F.col("nb"), "dst"))
+    return pairs.join(heavy, [*keys, "src"], "left").select(*keys, "src", salt.alias("salt"), "dst", "w")
+
+
 def _node_state(
     pairs: DataFrame,
     nodes: DataFrame | None,
@@ -150,7 +162,7 @@ def _node_state(
     extra = []
     if keys:
         group_sizes = node_set.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        state = state.join(group_sizes, keys)
+        state = _with_group_sizes(state, group_sizes, keys)
         extra = [(F.lit(1.0) / F.col("n")).alias("inv_n")]
     state = state.select(
         *keys,
@@ -179,15 +191,38 @@ def run_pagerank(
     node set raises ``ValueError``; with ``by`` it gives an empty result.
     """
     _validate(iterations, damping)
-    keys = _by(by)
     spark = edges.sparkSession
     scratch = scratch_path(spark, "pagerank")
+    cached: list[DataFrame] = []
 
-    pairs = (
-        edges.groupBy(*keys, "src", "dst")
-        .agg(F.count(F.lit(1)).alias("w"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    def cache(df: DataFrame) -> DataFrame:
+        cached.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return cached[-1]
+
+    try:
+        return _iterate(edges, nodes, iterations, damping, _by(by), trace, rows_per_bucket, scratch, cache)
+    except BaseException:
+        delete_path(spark, scratch)
+        raise
+    finally:
+        for df in cached:
+            df.unpersist()
+
+
+def _iterate(
+    edges: DataFrame,
+    nodes: DataFrame | None,
+    iterations: int,
+    damping: float,
+    keys: list[str],
+    trace: bool,
+    rows_per_bucket: int | None,
+    scratch: str,
+    cache: Callable[[DataFrame], DataFrame],
+) -> PageRankRun:
+    """The run itself; the caller releases what ``cache`` holds."""
+    spark = edges.sparkSession
+    pairs = cache(edges.groupBy(*keys, "src", "dst").agg(F.count(F.lit(1)).alias("w")))
     totals = pairs.agg(F.count(F.lit(1)).alias("pairs"), F.sum("w").alias("rows")).first()
     pair_count = int(totals["pairs"] or 0)
     edge_count = int(totals["rows"] or 0)
@@ -197,32 +232,20 @@ def run_pagerank(
     # The node table follows the session's shuffle width, which is also the
     # width of the per-target sums it is joined with every iteration.
     state, heavy = _node_state(pairs, nodes, keys, shuffle_partitions(spark), per_bucket)
-    state = state.persist(StorageLevel.MEMORY_AND_DISK)
+    state = cache(state)
     node_count = state.count()
     if not keys:
         if node_count == 0:
-            state.unpersist()
-            pairs.unpersist()
             raise ValueError("PageRank needs at least one node")
         state = state.withColumn("inv_n", F.lit(1.0 / node_count))
 
     # Every heavy source has more than ``per_bucket`` distinct targets, so
     # there are at most pairs / per_bucket of them (with the default bucket
-    # size, fewer than the pair table's partitions).  Broadcast only then.
-    if pair_count // per_bucket <= MAX_BROADCAST_HEAVY:
-        heavy = F.broadcast(heavy)
-    salted = pairs.join(heavy, keys + ["src"], "left").select(
-        *keys,
-        "src",
-        F.when(F.col("nb").isNull(), F.lit(0)).otherwise(salt_bucket(F.col("nb"), "dst")).alias(
-            "salt"
-        ),
-        "dst",
-        "w",
-    )
-    edge_table = salted.repartition(partitions, *keys, "src", "salt").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    # size, fewer than the pair table's partitions).  The limit drops none; it
+    # tells Spark's own size check how small the table is.
+    heavy = heavy.limit(pair_count // per_bucket)
+    salted = _salted_pairs(pairs, heavy, keys)
+    edge_table = cache(salted.repartition(partitions, *keys, "src", "salt"))
     edge_table.count()
     pairs.unpersist()
 
@@ -263,7 +286,7 @@ def run_pagerank(
             nxt, own = _reliable(updated, path), None
             stale, written = written, path
         else:
-            nxt = own = updated.persist(StorageLevel.MEMORY_AND_DISK)
+            nxt = own = cache(updated)
             nxt.count()
         elapsed_ms = int(round((time.perf_counter() - t0) * 1000))
         if trace:
@@ -278,8 +301,6 @@ def run_pagerank(
 
     if iterations == 0:
         current = _reliable(current, f"{scratch}/iter=0")
-    edge_table.unpersist()
-    state.unpersist()
 
     return PageRankRun(
         ranks=current.select(*keys, "node", "rank"),
@@ -310,6 +331,7 @@ def pagerank_step(
     damping: float = 0.85,
     nodes: DataFrame | None = None,
     by: Sequence[str] = (),
+    rows_per_bucket: int = ROWS_PER_PARTITION,
 ) -> DataFrame:
     """One PageRank update.
 
@@ -317,25 +339,33 @@ def pagerank_step(
     (which is one iteration of :func:`pagerank`).  With ``ranks`` (columns
     ``[by...,] node, rank``) it spreads those ranks along the edges; the
     nodes are the rows of ``ranks`` and ``N`` is their count per group.
+    Sources with more than ``rows_per_bucket`` targets are spread over several
+    join keys.
     """
     keys = _by(by)
     if ranks is None:
         return pagerank(edges, nodes, iterations=1, damping=damping, by=keys)
     _validate(1, damping)
-    deg = edges.groupBy(*keys, "src").agg(F.count(F.lit(1)).alias("deg"))
+    pairs = edges.groupBy(*keys, "src", "dst").agg(F.count(F.lit(1)).alias("w"))
+    buckets = F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket)).cast("int")
+    deg = pairs.groupBy(*keys, "src").agg(F.sum("w").alias("deg"), buckets.alias("nb"))
     sizes = ranks.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     shares = ranks.join(deg.withColumnRenamed("src", "node"), keys + ["node"]).select(
-        *keys, F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("share")
+        *keys,
+        F.col("node").alias("src"),
+        (F.col("rank") / F.col("deg")).alias("share"),
+        F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("salt"),
     )
     contrib = (
-        edges.join(shares, keys + ["src"])
+        _salted_pairs(pairs, deg.where("nb > 1").drop("deg"), keys)
+        .join(shares, [*keys, "src", "salt"])
         .groupBy(*keys, "dst")
-        .agg(F.sum("share").alias("incoming"))
+        .agg(F.sum(F.col("w") * F.col("share")).alias("incoming"))
         .withColumnRenamed("dst", "node")
     )
     joined = ranks.select(*keys, "node").join(contrib, keys + ["node"], "left")
     if keys:
-        joined = joined.join(sizes, keys)
+        joined = _with_group_sizes(joined, sizes, keys)
         n = F.col("n")
     else:
         n = F.lit(float(ranks.count()))

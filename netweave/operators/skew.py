@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from netweave.functions.columns import salt_bucket
 from netweave.operators.graph import derive_nodes, sample_edges, side_by_side
+from netweave.session import scratch_path, scratch_tables
 
 STUDY_SCHEMA = (
     "scale_fraction double, edge_count bigint, heavy_edge_ratio double, "
@@ -65,19 +66,20 @@ def heavy_edge_ratio(edges: DataFrame, k: int = 20, key: str = "src") -> DataFra
     )
 
 
-def _check_buckets(buckets: int) -> None:
-    if buckets < 1:
+def _check_buckets(buckets: int | str) -> None:
+    if not isinstance(buckets, str) and buckets < 1:
         raise ValueError(f"buckets must be at least 1, got {buckets}")
 
 
-def _flag_heavy(df: DataFrame, heavy: DataFrame, key: str) -> DataFrame:
-    """Mark rows whose key is heavy.
+def _flag_heavy(df: DataFrame, heavy: DataFrame, key: str, buckets: int | str) -> DataFrame:
+    """Give rows whose key is heavy its number of ``_buckets``; the others get null.
 
     No broadcast hint: a :func:`heavy_keys` table ends in ``LIMIT k``, so
     Spark's size estimate is tiny and its own threshold check broadcasts it,
     while a large table passed by a caller is joined by shuffling.
     """
-    marks = heavy.select(key).distinct().withColumn("_heavy", F.lit(True))
+    number = F.col(buckets) if isinstance(buckets, str) else F.lit(buckets)
+    marks = heavy.select(key, number.cast("int").alias("_buckets")).distinct()
     return df.join(marks, key, "left")
 
 
@@ -86,22 +88,26 @@ def salt_rows(
     heavy: DataFrame,
     key: str = "src",
     spread: Sequence[str] = ("src", "dst"),
-    buckets: int = 8,
+    buckets: int | str = 8,
 ) -> DataFrame:
-    """Big side: add ``salt``, a hash of ``spread`` mod ``buckets`` for heavy keys, else 0."""
+    """Big side: add ``salt``, a hash of ``spread`` mod ``buckets`` for heavy keys, else 0.
+
+    ``buckets`` is a number or the column of ``heavy`` that holds each key's number.
+    """
     _check_buckets(buckets)
-    flagged = _flag_heavy(df, heavy, key)
-    salt = F.when(F.col("_heavy"), salt_bucket(buckets, *spread)).otherwise(F.lit(0))
-    return flagged.withColumn("salt", salt.cast("int")).drop("_heavy").select(*df.columns, "salt")
+    flagged = _flag_heavy(df, heavy, key, buckets)
+    own = F.col("_buckets")
+    salt = F.when(own.isNotNull(), salt_bucket(own, *spread)).otherwise(F.lit(0))
+    return flagged.withColumn("salt", salt.cast("int")).select(*df.columns, "salt")
 
 
 def replicate_heavy(
-    df: DataFrame, heavy: DataFrame, key: str = "src", buckets: int = 8
+    df: DataFrame, heavy: DataFrame, key: str = "src", buckets: int | str = 8
 ) -> DataFrame:
     """Small side: one row per salt ``0..buckets-1`` for heavy keys, salt 0 otherwise."""
     _check_buckets(buckets)
-    flagged = _flag_heavy(df, heavy, key)
-    top = F.when(F.col("_heavy"), F.lit(buckets - 1)).otherwise(F.lit(0))
+    flagged = _flag_heavy(df, heavy, key, buckets)
+    top = F.coalesce(F.col("_buckets") - 1, F.lit(0))
     return flagged.select(
         *df.columns, F.explode(F.sequence(F.lit(0), top)).alias("salt")
     )
@@ -114,21 +120,29 @@ def salted_join(
     spread: Sequence[str] = ("src", "dst"),
     how: str = "left",
     k: int = 20,
-    buckets: int = 8,
+    buckets: int | None = None,
     heavy: DataFrame | None = None,
     join_hint: str | None = None,
+    rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """Join ``left`` (big, skewed) to ``right`` (one row per key) on ``key`` with salting.
 
     Returns the same rows as ``left.join(right, key, how)``.  The heavy keys
     are the ``k`` most frequent keys of ``left`` unless ``heavy`` is given.
-    ``join_hint`` (for example ``"merge"``) is put on both sides of the
+    Each gets one bucket per ``rows_per_bucket`` of its rows, unless ``buckets``
+    fixes their number.  ``join_hint`` (for example ``"merge"``) is put on both sides of the
     salted join itself.
     """
     if how not in ("inner", "left", "left_outer"):
         raise ValueError("salted joins support only inner and left joins")
     if heavy is None:
         heavy = heavy_keys(left, key, k)
+    if buckets is None:
+        if "edge_rows" not in heavy.columns:
+            keys = heavy.select(key).distinct()
+            heavy = left.join(keys, key).groupBy(key).agg(F.count(F.lit(1)).alias("edge_rows"))
+        heavy = heavy.withColumn("_number", F.ceil(F.col("edge_rows") / F.lit(rows_per_bucket)))
+        buckets = "_number"
     big = salt_rows(left, heavy, key, spread, buckets)
     small = replicate_heavy(right, heavy, key, buckets)
     if join_hint:
@@ -164,7 +178,7 @@ def salted_scores(
     edges: DataFrame,
     ranks: DataFrame,
     k: int = 20,
-    buckets: int = 8,
+    buckets: int | None = None,
     heavy: DataFrame | None = None,
     join_hint: str | None = None,
 ) -> DataFrame:
@@ -180,7 +194,7 @@ def incoming_scores(
     edges: DataFrame,
     ranks: DataFrame | None = None,
     k: int = 20,
-    buckets: int = 8,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Per target, the summed rank of the source of every incoming row.
 
@@ -206,9 +220,9 @@ def scores_mismatch(a: DataFrame, b: DataFrame, tolerance: float = 1e-9) -> int:
     return both.where(bad).count()
 
 
-def _timed_noop(df: DataFrame) -> int:
+def _timed_write(df: DataFrame, path: str) -> int:
     t0 = time.perf_counter()
-    df.write.format("noop").mode("overwrite").save()
+    df.write.parquet(path)
     return int(round((time.perf_counter() - t0) * 1000))
 
 
@@ -228,12 +242,19 @@ def skew_scaling_study(
     sources, and the wall-clock time of computing per-target scores
     (uniform ``1/N_sample`` ranks) plainly and salted.  Both joins are forced
     to shuffle (sort-merge) so they measure the skew a large input has, and
-    each is written to the ``noop`` sink so the join really runs.  With
-    ``verify`` the two score tables must agree, else ``RuntimeError``.
+    each writes its score table, so the join really runs.  With
+    ``verify`` the two tables written must agree, else ``RuntimeError``.
     ``speedup = baseline / salted`` (0 when salted took 0 ms).
     """
     _check_buckets(buckets)
-    base = edges.select("src", "dst")
+    with scratch_tables(edges.sparkSession):
+        return _study(edges.select("src", "dst"), fractions, k, buckets, seed, verify)
+
+
+def _study(
+    base: DataFrame, fractions: Sequence[float], k: int, buckets: int, seed: int, verify: bool
+) -> DataFrame:
+    spark = base.sparkSession
     rows = []
     warmed = False
     for f in fractions:
@@ -250,12 +271,12 @@ def skew_scaling_study(
         plain = plain_scores(sample, ranks, join_hint="merge")
         salted = salted_scores(sample, ranks, k, buckets, heavy, join_hint="merge")
         if not warmed:
-            _timed_noop(plain)
+            _timed_write(plain, scratch_path(spark, "warm-up"))
             warmed = True
-        baseline_ms = _timed_noop(plain)
-        salted_ms = _timed_noop(salted)
+        written = [scratch_path(spark, "plain-scores"), scratch_path(spark, "salted-scores")]
+        baseline_ms, salted_ms = _timed_write(plain, written[0]), _timed_write(salted, written[1])
         if verify:
-            bad = scores_mismatch(plain, salted)
+            bad = scores_mismatch(*[spark.read.parquet(path) for path in written])
             if bad:
                 raise RuntimeError(f"salted scores differ from plain scores on {bad} targets")
         speedup = baseline_ms / salted_ms if salted_ms else 0.0
@@ -263,5 +284,4 @@ def skew_scaling_study(
         sample.unpersist()
         heavy.unpersist()
         ranks.unpersist()
-    spark = edges.sparkSession
     return spark.createDataFrame(rows, STUDY_SCHEMA).orderBy("scale_fraction")

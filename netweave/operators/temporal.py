@@ -127,11 +127,10 @@ def daily_heavy_keys(edges: DataFrame, k: int = 20) -> DataFrame:
     Per-source counts are combined map-side, and the ``row_number <= k``
     filter lets Spark keep only ``k`` rows per day before the final sort.
     """
-    daily = daily_edges(edges)
-    per_src = daily.groupBy("day", "src").agg(F.count(F.lit(1)).alias("edge_rows"))
+    per_src = daily_edges(edges).groupBy("day", "src").agg(F.count(F.lit(1)).alias("edge_rows"))
     w = Window.partitionBy("day").orderBy(F.desc("edge_rows"), F.asc("src"))
     top = per_src.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= k)
-    totals = daily.groupBy("day").agg(F.count(F.lit(1)).alias("_day_rows"))
+    totals = per_src.groupBy("day").agg(F.sum("edge_rows").alias("_day_rows"))
     return top.join(totals, "day").select(
         "day",
         "src",

@@ -67,8 +67,9 @@ def triangles(undirected_sql: str) -> str:
 
 
 def hash_keep(fraction: float, seed: int, *cols: str) -> str:
-    """Same sampling rule as the Spark side: MD5 of ``seed|cols`` below fraction * 2^32."""
-    joined = ", ".join([f"'{seed}'"] + [f"CAST({c} AS VARCHAR)" for c in cols])
+    """Same sampling rule as the Spark side: MD5 of the seed and each length and value below fraction * 2^32."""
+    texts = [f"CAST({c} AS VARCHAR)" for c in cols]
+    joined = ", ".join([f"'{seed}'"] + [f"coalesce(length({t}), -1)::VARCHAR, {t}" for t in texts])
     return (
         f"(('0x' || substr(md5(concat_ws('|', {joined})), 1, 8))::BIGINT "
         f"< {fraction!r}::DOUBLE * 4294967296)"

@@ -61,7 +61,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        _SCOPES.remove(made)
+        _SCOPES.pop()
         for path in made:
             delete_path(spark, path)
 
