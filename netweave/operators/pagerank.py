@@ -426,6 +426,22 @@ def top_ranks(ranks: DataFrame, n: int = 20, by: Sequence[str] = ()) -> DataFram
     )
 
 
+def ranks_by_type(ranks: DataFrame, types: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` highest-ranked nodes of each type, beside the type's size and total rank.
+
+    ``types`` has one ``node, type`` row per node; nodes without a row have the type null.
+    Columns ``type, node_count, rank_mass, node, rank``; ties by node id ascending.
+    """
+    typed = ranks.join(types, "node", "left").select("type", "node", "rank")
+    totals = typed.groupBy(F.col("type").alias("_type")).agg(
+        F.count(F.lit(1)).alias("node_count"), F.sum("rank").alias("rank_mass")
+    )
+    top = top_ranks(typed, n, by=["type"])
+    return top.join(totals, F.col("type").eqNullSafe(F.col("_type"))).select(
+        "type", "node_count", "rank_mass", "node", "rank"
+    )
+
+
 def summary_frame(run: PageRankRun) -> DataFrame:
     """One row ``node_count, edge_count, iterations, damping, runtime_ms`` for a run."""
     spark = run.ranks.sparkSession

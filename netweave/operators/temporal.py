@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netweave.functions.columns import calendar_day
+from netweave.operators.graph import undirected_edges
 from netweave.operators.pagerank import run_pagerank, top_ranks
+from netweave.operators.triangles import triangles
 
 
 def daily_edges(edges: DataFrame) -> DataFrame:
@@ -58,6 +60,16 @@ def daily_graph_size(edges: DataFrame) -> DataFrame:
     )
 
 
+def daily_triangle_counts(edges: DataFrame) -> DataFrame:
+    """Per day: ``undirected_edge_count`` and ``triangle_count`` of that day's simple graph."""
+    und = undirected_edges(daily_edges(edges), ["day"])
+    sizes = und.groupBy("day").agg(F.count(F.lit(1)).alias("undirected_edge_count"))
+    found = triangles(und, by=["day"]).groupBy("day").agg(F.count(F.lit(1)).alias("_found"))
+    return sizes.join(found, "day", "left").select(
+        "day", "undirected_edge_count", F.coalesce("_found", F.lit(0)).alias("triangle_count")
+    )
+
+
 def temporal_pagerank(
     edges: DataFrame, iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netweave.operators import arrivals
 from netweave.operators import temporal as tm
 from netweave.plans import jobs, reports
 from netweave.plans import sqlparts as q
-from netweave.plans.tables import interaction_edges, user_item_edges
+from netweave.plans.tables import interaction_edges, raw_table, user_item_edges
 from netweave.session import scratch_path
 
 ITERATIONS = 10
@@ -141,6 +142,50 @@ VOLATILITY_REPORT_SQL = (
 )
 
 
+def daily_triangle_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Undirected edges and triangles of each day's snapshot of the interaction log."""
+    return tm.daily_triangle_counts(_timed(spark, tables))
+
+
+DAILY_TRIANGLE_COUNTS_SQL = (
+    "WITH und AS MATERIALIZED (SELECT DISTINCT day, least(src, dst) AS u, greatest(src, dst) AS v "
+    f"FROM ({q.DATED_EDGES})), found AS (SELECT e1.day, count(*) AS n FROM und e1 "
+    "JOIN und e2 ON e2.day = e1.day AND e2.u = e1.u AND e1.v < e2.v "
+    "JOIN und e3 ON e3.day = e1.day AND e3.u = e1.v AND e3.v = e2.v GROUP BY e1.day) "
+    "SELECT s.day, s.n AS undirected_edge_count, coalesce(found.n, 0)::BIGINT AS triangle_count FROM "
+    "(SELECT day, count(*)::BIGINT AS n FROM und GROUP BY day) s LEFT JOIN found ON found.day = s.day"
+)
+
+
+def late_arrival_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per event day, the log rows that arrived more than 1, 24 and 72 hours late."""
+    return arrivals.late_arrival_profile(raw_table(spark, tables, "edge_log"))
+
+
+_LOG_TIMES = f"SELECT *, {q.PARSED_TIME} AS ts FROM edge_log"
+LATE_ARRIVAL_PROFILE_SQL = (
+    "SELECT CAST(ts AS DATE) AS day, count(*)::BIGINT AS row_count, "
+    + ", ".join(
+        f"count(*) FILTER (epoch_us(ingested_at) - epoch_us(ts) > {h} * 3600000000)::BIGINT AS over_{h}h"
+        for h in (1, 24, 72)
+    )
+    + f" FROM ({_LOG_TIMES}) WHERE ts IS NOT NULL GROUP BY 1"
+)
+
+
+def redelivered_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Log rows delivered again later, and how long after the first delivery."""
+    return arrivals.redelivered_rows(raw_table(spark, tables, "edge_log"))
+
+
+REDELIVERED_ROWS_SQL = (
+    "SELECT src, dst, timestamp, first_ingested_at, ingested_at, "
+    "(epoch_us(ingested_at) - epoch_us(first_ingested_at)) // 1000 AS delay_ms FROM "
+    "(SELECT *, min(ingested_at) OVER (PARTITION BY src, dst, timestamp) AS first_ingested_at "
+    f"FROM ({_LOG_TIMES}) WHERE ts IS NOT NULL) WHERE ingested_at > first_ingested_at"
+)
+
+
 def temporal_job(spark: SparkSession, tables: str) -> DataFrame:
     """The per-day job on the interaction log; returns the stored volatility table."""
     output = scratch_path(spark, "temporal-job")

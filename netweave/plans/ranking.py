@@ -11,11 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netweave.functions.columns import is_present
 from netweave.operators import graph
 from netweave.operators import pagerank as pr
 from netweave.plans import jobs, reports
 from netweave.plans import sqlparts as q
-from netweave.plans.tables import copurchase_edges, interaction_edges, link_edges, listed_nodes
+from netweave.plans.tables import (
+    copurchase_edges,
+    interaction_edges,
+    link_edges,
+    listed_nodes,
+    raw_table,
+)
 from netweave.session import scratch_path
 
 ITERATIONS = 10
@@ -82,6 +89,19 @@ def pagerank_convergence(spark: SparkSession, tables: str) -> DataFrame:
     return pr.pagerank_convergence(interaction_edges(spark, tables), iterations=ITERATIONS)
 
 
+def link_pagerank_convergence(spark: SparkSession, tables: str) -> DataFrame:
+    """L1 change and time of each of ten iterations on the link list."""
+    return pr.pagerank_convergence(link_edges(spark, tables), iterations=ITERATIONS)
+
+
+def node_pagerank_by_type(spark: SparkSession, tables: str) -> DataFrame:
+    """PageRank held by each node type of the node list, with its 20 highest-ranked nodes."""
+    records = raw_table(spark, tables, "node_list").where(is_present("node_id"))
+    types = records.groupBy(F.col("node_id").cast("string").alias("node")).agg(F.min("type").alias("type"))
+    ranks = pr.pagerank(interaction_edges(spark, tables), listed_nodes(spark, tables), ITERATIONS)
+    return pr.ranks_by_type(ranks, types)
+
+
 def top_ranks(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 highest-ranked nodes of the directed link graph, ties by id."""
     return pr.top_ranks(pr.pagerank(link_edges(spark, tables), iterations=ITERATIONS), 20)
