@@ -4,7 +4,8 @@ Besides fixed limits on length and repetition, a document is held against its
 language: the mix of character classes it uses, and how often it uses the common words
 of each known language.  Both histograms are compared with the average of all documents of
 the language by Jensen-Shannon distance, and only for texts long enough to have a
-meaningful histogram.
+meaningful histogram.  How far is too far follows from the distances that are usual in the
+language, for each histogram by itself.
 """
 
 from __future__ import annotations
@@ -120,10 +121,33 @@ def jensen_shannon(p: list[Column], q: list[Column]) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), reduce(lambda x, y: x + y, [towards(a, b) + towards(b, a) for a, b in zip(p, q, strict=True)]) / 2))
 
 
+def _limits(judged: DataFrame, distances: list[str], spreads: float, alike: float) -> DataFrame:
+    """For each ``language``, the largest usual value of each of ``distances``, named ``..._limit``."""
+    measured = judged.where(F.col(distances[0]).isNotNull()).select("lang", *distances)
+    middle = measured.groupBy(F.col("lang").alias("language")).agg(
+        *[F.percentile_approx(d, 0.5).alias(f"{d}_median") for d in distances]
+    )
+    # The median deviation of a normal distribution is 1 / 1.4826 of its standard deviation.
+    return (
+        measured.join(F.broadcast(middle), F.col("lang").eqNullSafe(F.col("language")))
+        .groupBy("language")
+        .agg(
+            *[
+                F.greatest(
+                    F.lit(alike),
+                    F.first(f"{d}_median")
+                    + spreads * 1.4826 * F.percentile_approx(F.abs(F.col(d) - F.col(f"{d}_median")), 0.5),
+                ).alias(f"{d}_limit")
+                for d in distances
+            ]
+        )
+    )
+
+
 def judge(
     docs: DataFrame,
-    characters: float = 0.3,
-    common_words: float = 0.6,
+    spreads: float = 6.0,
+    alike: float = 0.2,
     least_words: int = 50,
     least_documents: int = 20,
 ) -> DataFrame:
@@ -131,8 +155,10 @@ def judge(
 
     ``base_failed`` marks texts of fewer than 10 words and those with over 20 % of their
     words in repeated passages.  Of the others, texts of at least ``least_words`` words go
-    if their histogram of character classes is further than ``characters`` from their
-    language's, or that of common words further than ``common_words``.  Languages with
+    if their histogram of character classes or that of common words is further from their
+    language's than the median distance there and ``spreads`` standard deviations, which are
+    estimated from the median deviation so that odd texts don't widen them.  Distances up to
+    ``alike`` are never too far, however uniform a language's texts are.  Languages with
     fewer than ``least_documents`` such texts have no reference and drop nothing.  A null text
     is empty, and null is a language of its own.
     """
@@ -154,6 +180,7 @@ def judge(
     distance = {kind: jensen_shannon(kinds[kind], [F.col(n) for n in names[kind]]) for kind in kinds}
     long_enough = F.col("n_words") >= least_words
     judged = features.join(references, F.col("lang").eqNullSafe(F.col("language")), "left").select(
+        "lang",
         "doc_id",
         "text_hash",
         "n_words",
@@ -164,8 +191,12 @@ def judge(
         ((F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))).alias("base_failed"),
         *[F.when(long_enough, d).alias(f"{kind}_distance") for kind, d in distance.items()],
     )
-    odd = (F.col("characters_distance") > characters) | (F.col("common_words_distance") > common_words)
-    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False)))
+    limits = _limits(judged, [f"{kind}_distance" for kind in kinds], spreads, alike)
+    odd = reduce(lambda a, b: a | b, [F.col(f"{kind}_distance") > F.col(f"{kind}_distance_limit") for kind in kinds])
+    return judged.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("language")), "left").select(
+        *[c for c in judged.columns if c != "lang"],
+        (~F.col("base_failed") & ~F.coalesce(odd, F.lit(False))).alias("kept"),
+    )
 
 
 def drop_poor_documents(docs: DataFrame, **options) -> DataFrame:

@@ -50,5 +50,18 @@ def test_unlike_its_language(spark):
     assert {r.doc_id for r in drop_poor_documents(docs).collect()} == {*range(60), 62}
 
 
+def test_word_lists_and_other_languages(spark):
+    """Invented texts: a list without function words and German text marked as English go, sentences stay."""
+    rng = random.Random(2)
+    english = "the river and a house of stone in that valley was for many years home to people with sheep".split()
+    german = "der alte fluss und das haus von stein ist mit den schafen auf dem berg nicht weit von der stadt".split()
+    names = "home products contact garden tools news offers service login basket prices delivery help shoes".split()
+    write = lambda words: " ".join(rng.choice(words) for _ in range(80))
+    texts = [(write(english), "en") for _ in range(60)] + [(write(german), "de") for _ in range(60)]
+    texts += [(write(names), "en"), (write(german), "en"), (write(english), "de"), (write(names), "de")]
+    docs = spark.createDataFrame([(i, t, lang, 0, "") for i, (t, lang) in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in drop_poor_documents(docs).collect()} == {*range(120)}
+
+
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], SCHEMA)).count() == 0
