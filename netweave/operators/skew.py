@@ -51,6 +51,17 @@ def heavy_keys(df: DataFrame, key: str = "src", k: int = 20) -> DataFrame:
     )
 
 
+def frequent_keys(df: DataFrame, key: str = "src", k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The most frequent values of ``key`` with about how many rows they have, in one pass.
+
+    A frequent-items sketch of ``tracked`` counters replaces the count of every key, so only
+    sketches are shuffled.  Counts may be off by a few rows in ``tracked``; that is enough to
+    choose salt buckets, while :func:`heavy_keys` counts exactly.  Columns as there.
+    """
+    sketch = F.expr(f"approx_top_k(`{key}`, {int(k)}, {max(int(k), int(tracked))})")
+    return df.agg(sketch.alias("_top")).select(F.inline("_top").alias(key, "edge_rows"))
+
+
 def heavy_edge_ratio(edges: DataFrame, k: int = 20, key: str = "src") -> DataFrame:
     """One row ``heavy_edge_ratio``: share of rows whose key is among the ``k`` heaviest.
 
@@ -128,7 +139,8 @@ def salted_join(
     """Join ``left`` (big, skewed) to ``right`` (one row per key) on ``key`` with salting.
 
     Returns the same rows as ``left.join(right, key, how)``.  The heavy keys
-    are the ``k`` most frequent keys of ``left`` unless ``heavy`` is given.
+    are the ``k`` most frequent keys of ``left`` by :func:`frequent_keys`, unless
+    ``heavy`` is given.
     Each gets one bucket per ``rows_per_bucket`` of its rows, unless ``buckets``
     fixes their number.  ``join_hint`` (for example ``"merge"``) is put on both sides of the
     salted join itself.
@@ -136,7 +148,7 @@ def salted_join(
     if how not in ("inner", "left", "left_outer"):
         raise ValueError("salted joins support only inner and left joins")
     if heavy is None:
-        heavy = heavy_keys(left, key, k)
+        heavy = frequent_keys(left, key, k)
     if buckets is None:
         if "edge_rows" not in heavy.columns:
             keys = heavy.select(key).distinct()
@@ -150,6 +162,42 @@ def salted_join(
     return big.join(small, [key, "salt"], how).drop("salt")
 
 
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    spread: Sequence[str],
+    how: str = "inner",
+    rows_per_bucket: int = 1_000_000,
+    rows: int | None = None,
+    tracked: int = 10_000,
+) -> DataFrame:
+    """Attach what ``right`` knows of each key to the rows of ``left``, however many rows a key has.
+
+    Returns the rows of ``left.join(right, on, how)``, where ``right`` has one row per key.
+    Keys with more than ``rows_per_bucket`` rows in ``left`` are found by a sketch and dealt
+    over several join keys by a hash of ``spread``, so no task gets all rows of a hub.
+    ``rows`` may tell an upper bound of ``left``'s size; if one bucket holds as many, no key
+    needs dealing and the sketch is left out.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("spread joins support only inner and left joins")
+    if rows is not None and rows <= rows_per_bucket:
+        return left.join(right, list(on), how)
+    key = F.xxhash64(*on)
+    heavy = (
+        frequent_keys(left.select(key.alias("_key")), "_key", tracked, tracked)
+        .where(F.col("edge_rows") > rows_per_bucket)
+        .select("_key", F.ceil(F.col("edge_rows") / F.lit(rows_per_bucket)).cast("int").alias("_buckets"))
+    )
+    number = F.coalesce("_buckets", F.lit(1))
+    big = left.withColumn("_key", key).join(heavy, "_key", "left")
+    big = big.withColumn("_salt", salt_bucket(number, *spread)).drop("_key", "_buckets")
+    small = right.withColumn("_key", key).join(heavy, "_key", "left")
+    small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), number - 1))).drop("_key", "_buckets")
+    return big.join(small, [*on, "_salt"], how).drop("_salt")
+
+
 def uniform_ranks(edges: DataFrame) -> DataFrame:
     """Every endpoint with rank ``1/N``, as ``src, rank`` (ready to join on sources)."""
     nodes = derive_nodes(edges)

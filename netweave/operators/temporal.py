@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netweave.functions.columns import calendar_day
+from netweave.operators.components import connected_components
 from netweave.operators.graph import undirected_edges
 from netweave.operators.pagerank import run_pagerank, top_ranks
 from netweave.operators.triangles import triangles
@@ -70,6 +71,19 @@ def daily_triangle_counts(edges: DataFrame) -> DataFrame:
     )
 
 
+def daily_components(edges: DataFrame) -> DataFrame:
+    """Per day: ``component_count`` and the number of nodes of the ``largest_component``.
+
+    A day's components are the parts into which its own edges join its nodes, direction
+    ignored.  One loop finds those of all days.
+    """
+    found = connected_components(undirected_edges(daily_edges(edges), ["day"]), ["day"])
+    sizes = found.groupBy("day", "component").agg(F.count(F.lit(1)).alias("nodes"))
+    return sizes.groupBy("day").agg(
+        F.count(F.lit(1)).alias("component_count"), F.max("nodes").alias("largest_component")
+    )
+
+
 def temporal_pagerank(
     edges: DataFrame, iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:

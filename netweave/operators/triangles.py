@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from netweave.functions.columns import hash_keep
 from netweave.operators.graph import _by, degrees, side_by_side, top_degree_nodes
+from netweave.operators.skew import spread_join
 from netweave.session import scratch_path
 
 
@@ -35,13 +36,24 @@ def _lower_first(d_a, id_a, d_b, id_b):
     return (d_a < d_b) | ((d_a == d_b) & (id_a < id_b))
 
 
-def oriented_edges(undirected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Edges ``x -> y`` oriented from lower to higher ``(degree, id)``, per ``by`` group."""
+def stored_edges(undirected: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write the edges, which several steps read, at ``path``; also returns their number."""
+    undirected.write.parquet(path)
+    stored = undirected.sparkSession.read.schema(undirected.schema).parquet(path)
+    return stored, stored.count()
+
+
+def oriented_edges(undirected: DataFrame, by: Sequence[str] = (), rows: int | None = None) -> DataFrame:
+    """Edges ``x -> y`` oriented from lower to higher ``(degree, id)``, per ``by`` group.
+
+    ``rows`` may tell the number of edges (see :func:`netweave.operators.skew.spread_join`).
+    """
     keys = _by(by)
     deg = degrees(undirected, keys)
     du = deg.select(*keys, F.col("node").alias("u"), F.col("degree").alias("du"))
     dv = deg.select(*keys, F.col("node").alias("v"), F.col("degree").alias("dv"))
-    e = undirected.join(du, [*keys, "u"]).join(dv, [*keys, "v"])
+    e = spread_join(undirected, du, [*keys, "u"], ["v"], rows=rows)
+    e = spread_join(e, dv, [*keys, "v"], ["u"], rows=rows)
     u_first = _lower_first(F.col("du"), F.col("u"), F.col("dv"), F.col("v"))
     return e.select(
         *keys,
@@ -56,7 +68,7 @@ def _shares(count: Column, size: int) -> Column:
 
 
 def _neighbour_chunks(
-    oriented: DataFrame, keys: list[str], chunk: int, rows_per_bucket: int
+    oriented: DataFrame, keys: list[str], chunk: int, rows_per_bucket: int, rows: int | None = None
 ) -> DataFrame:
     """Each node's oriented out-neighbours as arrays of at most about ``chunk`` ids.
 
@@ -76,9 +88,9 @@ def _neighbour_chunks(
         _shares(F.coalesce("ins", F.lit(0)), rows_per_bucket).alias("buckets"),
     )
     into = sizes.select(*keys, F.col("node").alias("y"), F.col("buckets").alias("into"))
+    sized = oriented.join(sizes.withColumnRenamed("node", "x"), [*keys, "x"])
     return (
-        oriented.join(sizes.withColumnRenamed("node", "x"), [*keys, "x"])
-        .join(into, [*keys, "y"], "left")
+        spread_join(sized, into, [*keys, "y"], ["x"], "left", rows=rows)
         .withColumn("part", F.pmod(F.xxhash64("y"), F.col("parts")).cast("int"))
         .groupBy(*keys, "x", "parts", "buckets", "part")
         .agg(F.collect_list(F.struct("y", "into")).alias("nbrs"))
@@ -123,15 +135,16 @@ def triangles(
     keys of about ``rows_per_bucket`` rows, each with its own copy of the
     hub's (short) list.
 
-    The oriented edges and the chunks are written under the session's
+    The edges, their orientation and the chunks are written under the session's
     checkpoint folder.  :func:`netweave.session.scratch_tables` deletes them.
     """
     keys = _by(by)
     spark = undirected.sparkSession
     path = scratch_path(spark, "triangles")
-    oriented_edges(undirected, keys).write.parquet(f"{path}/edges")
+    stored, rows = stored_edges(undirected.select(*keys, "u", "v"), f"{path}/pairs")
+    oriented_edges(stored, keys, rows).write.parquet(f"{path}/edges")
     oriented = spark.read.parquet(f"{path}/edges")
-    _neighbour_chunks(oriented, keys, chunk, rows_per_bucket).write.parquet(f"{path}/chunks")
+    _neighbour_chunks(oriented, keys, chunk, rows_per_bucket, rows).write.parquet(f"{path}/chunks")
     chunks = spark.read.parquet(f"{path}/chunks")
     lists = chunks.select(
         *keys,
@@ -162,7 +175,7 @@ def node_triangle_counts(tris: DataFrame) -> DataFrame:
     )
 
 
-def _counts_for(undirected: DataFrame, chosen: DataFrame) -> DataFrame:
+def _counts_for(undirected: DataFrame, chosen: DataFrame, rows: int) -> DataFrame:
     """Triangles at each of a few ``chosen`` nodes: the edges between two of its neighbours.
 
     Every node near a chosen one gets the list of those it is near to, at most as
@@ -174,9 +187,10 @@ def _counts_for(undirected: DataFrame, chosen: DataFrame) -> DataFrame:
         .groupBy("v")
         .agg(F.collect_list("u").alias("near"))
     )
+    from_u = near.select(F.col("v").alias("u"), F.col("near").alias("near_u"))
+    between = spread_join(undirected, from_u, ["u"], ["v"], rows=rows)
     return (
-        undirected.join(near.select(F.col("v").alias("u"), F.col("near").alias("near_u")), "u")
-        .join(near.withColumnRenamed("near", "near_v"), "v")
+        spread_join(between, near.withColumnRenamed("near", "near_v"), ["v"], ["u"], rows=rows)
         .select(F.explode(F.array_intersect("near_u", "near_v")).alias("node"))
         .groupBy("node")
         .agg(F.count(F.lit(1)).alias("triangle_count"))
@@ -200,10 +214,12 @@ def local_clustering(undirected: DataFrame, top_k: int = 50) -> DataFrame:
     Columns ``node, degree, triangle_count, local_clustering_coeff``; a
     missing count is 0 and the coefficient is 0 below degree 2.  Only
     edges between neighbours of these nodes are counted; the graph's other
-    triangles are never listed.
+    triangles are never listed.  The edges are written under the session's
+    checkpoint folder first.
     """
-    top = top_degree_nodes(undirected, top_k)
-    counts = _counts_for(undirected, top)
+    stored, rows = stored_edges(undirected, scratch_path(undirected.sparkSession, "clustering"))
+    top = top_degree_nodes(stored, top_k)
+    counts = _counts_for(stored, top, rows)
     joined = top.join(counts, "node", "left").select(
         "node", "degree", F.coalesce(F.col("triangle_count"), F.lit(0)).alias("triangle_count")
     )
@@ -249,8 +265,9 @@ def approx_local_clustering(
     local_clustering_coeff_approx`` with ``closed_pairs_estimate =
     sampled_triangle_count / p^3``; 0 below degree 2; not clamped.
     """
-    top = top_degree_nodes(undirected, top_k)
-    counts = _counts_for(sample_undirected(undirected, fraction, seed), top)
+    stored, rows = stored_edges(undirected, scratch_path(undirected.sparkSession, "clustering"))
+    top = top_degree_nodes(stored, top_k)
+    counts = _counts_for(sample_undirected(stored, fraction, seed), top, rows)
     joined = top.join(counts, "node", "left").select(
         "node",
         "degree",

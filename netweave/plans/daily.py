@@ -64,6 +64,11 @@ DAILY_GRAPH_SIZE_SQL = (
 )
 
 
+def daily_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of separate parts of each day's network and the size of the largest."""
+    return tm.daily_components(_timed(spark, tables))
+
+
 def temporal_pagerank(spark: SparkSession, tables: str) -> DataFrame:
     """Independent ten-iteration PageRank of each day's snapshot."""
     return tm.temporal_pagerank(_timed(spark, tables), ITERATIONS)

@@ -15,8 +15,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netweave.operators.communities import communities, community_sizes, division_summary
 from netweave.operators.graph import undirected_edges
 from netweave.operators.pagerank import run_pagerank, summary_frame, top_ranks
+from netweave.operators.profile import node_profile
 from netweave.operators.skew import skew_scaling_study
 from netweave.operators.temporal import daily_edges, rank_volatility
 from netweave.operators.triangles import (
@@ -81,6 +83,36 @@ def triangle_job(
     return _read_back(edges, output, "triangle_summary")
 
 
+def community_job(edges: DataFrame, output: str) -> DataFrame:
+    """Divide the nodes into communities; stores ``node_communities``, ``communities``
+    and ``community_summary`` and returns ``node_communities``."""
+    und = undirected_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with scratch_tables(edges.sparkSession):
+            write_table(communities(und), output, "node_communities")
+        found = _read_back(edges, output, "node_communities")
+        sizes = community_sizes(und, found)
+        write_table(sizes.select("community", "node_count", "inner_edges"), output, "communities")
+        write_table(division_summary(sizes), output, "community_summary", single_file=True)
+    finally:
+        und.unpersist()
+    return found
+
+
+def node_profile_job(edges: DataFrame, types: DataFrame, output: str) -> DataFrame:
+    """Profile every node of edges with times; stores and returns ``node_profile``.
+
+    Raises ``ValueError`` when no node remains, before anything stored earlier is replaced.
+    """
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with scratch_tables(edges.sparkSession):
+            write_table(node_profile(edges, types), output, "node_profile")
+    finally:
+        edges.unpersist()
+    return _read_back(edges, output, "node_profile")
+
+
 def temporal_job(
     edges: DataFrame,
     output: str,

@@ -21,6 +21,7 @@ from netweave.plans.tables import (
     interaction_edges,
     link_edges,
     listed_nodes,
+    listed_types,
     raw_table,
 )
 from netweave.session import scratch_path
@@ -43,6 +44,34 @@ PAGERANK_JOB_SQL = _final(
 )
 
 
+def node_profile_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Store and return one row of measures for each node of the interaction log."""
+    edges = interaction_edges(spark, tables, with_timestamp=True)
+    return jobs.node_profile_job(edges, listed_types(spark, tables), scratch_path(spark, "node-profile-job"))
+
+
+UNDIRECTED = q.undirected(q.CLEAN_EDGES)
+NODE_PROFILE_SQL = _final(
+    q.pagerank(q.CLEAN_EDGES),
+    f"""
+    SELECT r.node, t.type, o.n AS out_edges, i.n AS in_edges, d.degree, coalesce(c.n, 0) AS triangle_count,
+           CASE WHEN d.degree < 2 THEN 0.0 ELSE coalesce(c.n, 0)::DOUBLE / (d.degree * (d.degree - 1) / 2)
+           END AS local_clustering_coeff, r.rank, coalesce(a.n, 0) AS active_days
+    FROM r10 r
+    JOIN (SELECT node, count_if(sent) AS n FROM (SELECT src AS node, true AS sent FROM edges UNION ALL
+          SELECT dst, false FROM edges) GROUP BY node) o USING (node)
+    JOIN (SELECT node, count_if(NOT sent) AS n FROM (SELECT src AS node, true AS sent FROM edges UNION ALL
+          SELECT dst, false FROM edges) GROUP BY node) i USING (node)
+    JOIN ({q.degrees(UNDIRECTED)}) d USING (node)
+    LEFT JOIN (SELECT node, count(*) AS n FROM (SELECT unnest([a, b, c]) AS node
+               FROM ({q.triangles(UNDIRECTED)})) GROUP BY node) c USING (node)
+    LEFT JOIN (SELECT node_id AS node, min(type) AS type FROM node_list GROUP BY node_id) t USING (node)
+    LEFT JOIN (SELECT node, count(DISTINCT day) AS n FROM (SELECT src AS node, day FROM ({q.DATED_EDGES})
+               UNION ALL SELECT dst, day FROM ({q.DATED_EDGES})) GROUP BY node) a USING (node)
+    """,
+)
+
+
 def pagerank_step(spark: SparkSession, tables: str) -> DataFrame:
     """One PageRank update from the uniform vector over the derived nodes."""
     return pr.pagerank_step(interaction_edges(spark, tables))

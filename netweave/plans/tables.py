@@ -32,6 +32,11 @@ def listed_nodes(spark: SparkSession, tables: str) -> DataFrame:
     return read_nodes(spark, table_path(tables, "node_list"))
 
 
+def listed_types(spark: SparkSession, tables: str) -> DataFrame:
+    """``node, type`` of every record of the node list; ids may repeat."""
+    return raw_table(spark, tables, "node_list").selectExpr("string(node_id) as node", "type")
+
+
 def link_edges(spark: SparkSession, tables: str) -> DataFrame:
     """Clean directed links of ``link_pairs`` with decimal-text ids."""
     return read_links(spark, table_path(tables, "link_pairs"))

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 _SCOPES: list[list[str]] = []
@@ -74,5 +74,27 @@ def delete_path(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+class TableVersions:
+    """An intermediate table that a loop writes anew; each version replaces the one before.
+
+    Reading a written version back cuts the lineage, so a lost executor never costs more
+    than the current step.  The last version stays until :func:`scratch_tables` ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = scratch_path(spark, label)
+        self._number = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Write ``df``, which may read the version before, and return the written table."""
+        self._number += 1
+        path = f"{self._folder}/{self._number}"
+        df.write.parquet(path)
+        if self._number > 1:
+            delete_path(self._spark, f"{self._folder}/{self._number - 1}")
+        return self._spark.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
