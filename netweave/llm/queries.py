@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netweave.llm.alignment import align_tokens
 from netweave.llm.archives import archive_pages, read_pages
 from netweave.llm.licences import scan_licences
 from netweave.llm.lines import drop_repeated_lines
@@ -83,3 +84,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that stand in more than one document."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece tokenizer cover each document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    return align_tokens(
+        _table(spark, folder, "documents"), os.path.join(tokenizers, "byte_bpe_50k.json"), os.path.join(tokenizers, "piece_bpe_32k.model")
+    )

@@ -111,6 +111,14 @@ def find_words(
     return Words(data, starts, ends, np.searchsorted(starts, at), hashes)
 
 
+def piece_hashes(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each of ``begins`` to the next, or to the end; case counts."""
+    up, down = _powers_to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    return mix((sums[np.append(begins[1:], len(data))] - sums[begins]) * down[begins])
+
+
 def sequence_hashes(words: Words) -> np.ndarray:
     """A hash of all words of each text in their order."""
     up, down = _powers_to(len(words.hashes) + 1)
