@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from netweave.llm.alignment import align_tokens
 from netweave.llm.archives import archive_pages, read_pages
+from netweave.llm.contamination import contaminated_documents
 from netweave.llm.licences import scan_licences
 from netweave.llm.lines import drop_repeated_lines
 from netweave.llm.mixing import mix
@@ -92,3 +93,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return align_tokens(
         _table(spark, folder, "documents"), os.path.join(tokenizers, "byte_bpe_50k.json"), os.path.join(tokenizers, "piece_bpe_32k.model")
     )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, and how many of their words those are."""
+    return contaminated_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
