@@ -13,6 +13,7 @@ documents' pairs in cells of bounded size, dealt by first token and by document.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import os
@@ -29,7 +30,7 @@ from netweave.llm.words import piece_hashes, slices, text_parts
 
 BUCKETS = 16
 #: Pieces that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 DIGITS = 6
 
 COVER = (
@@ -66,6 +67,12 @@ def group_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.n
     return points[:n], points[n:]
 
 
+@functools.cache
+def _aligner(byte_level: str, pieces: str) -> TokenAligner:
+    """One aligner for all tasks of a worker process, with the pieces that it knows."""
+    return TokenAligner(byte_level, pieces)
+
+
 def _spread(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Positions ``begin[i] .. begin[i] + sizes[i] - 1`` for all ``i``, one after another."""
     stop = np.cumsum(sizes)
@@ -256,7 +263,7 @@ def _cover(aligner: TokenAligner, batch: pa.RecordBatch) -> Iterator[pa.RecordBa
     """Each text's figures, then its distinct token pairs, together with those of its neighbours."""
     data, offsets = text_parts(batch.column("text"))
     rows, names = batch.column("row").to_numpy(), batch.column("doc_id")
-    for lo, hi in slices(offsets, 4):
+    for lo, hi in slices(offsets):
         places, first = aligner.places(data, offsets[lo : hi + 1])
         broken = _begins(~aligner.whole[places])[first]
         sound = np.diff(broken) == 0
@@ -353,7 +360,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, cell_pairs: int
     kinds = TokenAligner(byte_level, pieces).b.count
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = TokenAligner(byte_level, pieces)
+        aligner = _aligner(byte_level, pieces)
         for batch in batches:
             yield from _cover(aligner, batch)
 
