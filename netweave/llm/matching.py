@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from netweave.llm.groups import in_groups
 from netweave.llm.storage import saved
+from netweave.operators.skew import spread_join
 
 #: Given the payloads of some rows, returns two functions: which rows row ``i`` may be similar
 #: to, and which of given rows it is similar to (null where the first already decides).
@@ -45,13 +46,13 @@ def _join_up(table: pa.Table, compare: Compare) -> Iterator[pa.RecordBatch]:
     order = np.argsort(roles, kind="stable")
     likely, similar = compare(table.column("payload"))
     labels = np.arange(len(nodes))
-    settled = order[0]
+    visited = "parts" not in table.column_names
+    settled = order[0] if not visited or roles[order[0]] == SETTLED else -1
     if roles[settled] == SETTLED:
         labels[roles == SETTLED] = settled
-    visited = "parts" not in table.column_names
     found: list[tuple[int, int | None]] = []
     for i in order:
-        if (visited and roles[i] != VISITOR) or (roles[i] != PIVOT and labels[i] == labels[settled]):
+        if (visited and roles[i] != VISITOR) or (settled >= 0 and roles[i] != PIVOT and labels[i] == labels[settled]):
             continue
         rest, step = likely(i), FIRST_STEP if similar else len(nodes)
         while len(rest := rest[labels[rest] != labels[i]]):
@@ -83,7 +84,7 @@ def find_links(members: DataFrame, payloads: DataFrame, compare: Compare, limit:
     total = members.groupBy("group").agg(
         F.ceil(F.sum("size") / limit).cast("int").alias("parts"), F.count(F.lit(1)).alias("members")
     )
-    dealt = saved(members.join(total.where("members > 1"), "group"), "members")
+    dealt = saved(spread_join(members, total.where("members > 1"), ["group"], ["node"], rows=members.count()), "members")
     own = F.pmod(F.xxhash64("node"), F.greatest("parts", F.lit(1))).cast("int")
     everywhere = F.sequence(F.lit(0), F.greatest("parts", F.lit(1)) - 1)
     is_pivot = F.col("node") == F.col("group")

@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from netweave.llm.components import component_labels
 from netweave.llm.groups import in_groups
 from netweave.llm.matching import find_links
-from netweave.llm.storage import saved
+from netweave.llm.storage import discard, saved
 from netweave.llm.words import find_words, mix, shingles, slices, text_parts
+from netweave.operators.skew import frequent_keys, spread_join
+from netweave.session import shuffle_partitions
 
 SKETCHES = "doc_id bigint, text_hash bigint, n_shingles bigint, low bigint, high bigint, sketch array<bigint>"
 
@@ -89,17 +91,32 @@ def sketches(docs: DataFrame, words: int, retained: int) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, SKETCHES)
 
 
-def _rare_values(distinct: DataFrame, retained: int, percent: int) -> DataFrame:
+def _shared_values(distinct: DataFrame, hot_rows: int) -> DataFrame:
+    """``value, node, n_shingles, documents``: retained values that stand in several sets.
+
+    Values move once, to where they are both counted and joined with their counts.  Those in more
+    than ``hot_rows`` sets would not fit one task; a sketch counts them, which is as good for
+    telling common values from rare ones, and they stay where they are.
+    """
+    held = distinct.select("node", "n_shingles", F.explode("sketch").alias("value"))
+    hot = frequent_keys(held, "value", 10_000).withColumnRenamed("edge_rows", "documents").where(F.col("documents") > hot_rows)
+    hot = saved(hot, "hot-values")
+    some = not hot.isEmpty()
+    moved = (held.join(hot, "value", "left_anti") if some else held).repartition(shuffle_partitions(held.sparkSession), "value")
+    counts = moved.groupBy("value").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
+    found = moved.join(counts, "value")
+    return found.unionByName(held.join(hot, "value")) if some else found
+
+
+def _rare_values(distinct: DataFrame, retained: int, percent: int, hot_rows: int) -> DataFrame:
     """``value, node, weight``: for each set the rarest retained values that others hold too.
 
     ``weight`` tells how common the set's values are; within a group of near copies
     the text that the others were made from weighs most.
     """
-    held = distinct.select("node", "n_shingles", F.explode("sketch").alias("value"))
-    counts = held.groupBy("value").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
     need = _needed(F.col("n_shingles"), retained, percent)
     per_node = (
-        held.join(counts, "value")
+        _shared_values(distinct, hot_rows)
         .groupBy("node", "n_shingles")
         .agg(
             F.array_sort(F.collect_list(F.struct("documents", "value"))).alias("common"),
@@ -198,7 +215,7 @@ def _families(values: DataFrame) -> DataFrame:
         .where("n > 1")
         .select("value", (-F.col("best.node")).alias("group"))
     )
-    return values.join(pivots, "value").select("group", "node").distinct()
+    return spread_join(values, pivots, ["value"], ["node"], rows=values.count()).select("group", "node").distinct()
 
 
 def _payloads(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -242,27 +259,29 @@ def near_duplicates(
     ``task_values`` bounds the shingles that one task compares together, and ``family``
     the documents whose sketches it does; larger groups are dealt into parts.
     """
-    rows = saved(sketches(docs, words, retained), "sketches")
+    sketched = saved(sketches(docs, words, retained), "sketches")
     distinct = saved(
-        rows.where("n_shingles > 0 and doc_id is not null")
+        sketched.where("n_shingles > 0 and doc_id is not null")
         .groupBy("low", "high", "n_shingles")
         .agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch")),
         "distinct",
     )
-    families = saved(_families(saved(_rare_values(distinct, retained, percent), "values")), "families")
-    counts = families.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
-    sized = families.join(counts, "group")
-    promising = saved(
-        _promising(sized.where(F.col("n") <= family).select("group", "node"), distinct, percent, retained).unionByName(
-            sized.where(F.col("n") > family).select("group", "node")
-        ),
-        "promising",
-    )
+    rows = saved(sketched.drop("sketch"), "rows")
+    discard(sketched)
+    values = saved(_rare_values(distinct, retained, percent, task_values), "values")
+    families = saved(_families(values), "families")
+    discard(values)
+    sized = families.join(families.groupBy("group").agg(F.count(F.lit(1)).alias("n")), "group")
+    small, large = (sized.where(c).select("group", "node") for c in (F.col("n") <= family, F.col("n") > family))
+    promising = saved(_promising(small, distinct, percent, retained).unionByName(large), "promising")
+    sizes = saved(distinct.drop("sketch"), "sizes")
+    discard(families, distinct)
     payloads = saved(_payloads(docs, promising.select("node").distinct(), words), "sets")
-    members = promising.join(distinct.select("node", F.col("n_shingles").alias("size")), "node")
+    members = promising.join(sizes.select("node", F.col("n_shingles").alias("size")), "node")
     links = find_links(members, payloads, jaccard(percent), task_values)
     labels = component_labels(links)
-    classes = distinct.select("low", "high", "n_shingles", "node").join(labels, "node", "left").select(
+    discard(promising, payloads)
+    classes = sizes.select("low", "high", "n_shingles", "node").join(labels, "node", "left").select(
         "low", "high", "n_shingles", F.coalesce("component", "node").alias("component")
     )
     component = F.when(F.col("n_shingles") > 0, F.col("component"))
