@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from netweave.llm.columns import passing_on
 from netweave.llm.storage import saved
 from netweave.llm.words import count_words
 
@@ -128,6 +129,7 @@ def mix(
     )
 
 
+@passing_on("doc_id", "text", "source")
 def mixed_copies(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each row as often as the mix takes it: whole documents, some of them repeated.
 

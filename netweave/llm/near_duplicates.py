@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netweave.llm.columns import passing_on
 from netweave.llm.components import component_labels
 from netweave.llm.groups import in_groups
 from netweave.llm.matching import find_links
@@ -294,6 +295,7 @@ def near_duplicates(
     )
 
 
+@passing_on("doc_id", "text")
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest ``doc_id``.
 

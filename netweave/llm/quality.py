@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netweave.llm.columns import passing_on
 from netweave.llm.storage import saved
 
 SPACE = r" \t-\r"
@@ -199,6 +200,7 @@ def judge(
     )
 
 
+@passing_on("doc_id", "text", "lang")
 def drop_poor_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without the rows that :func:`judge`, whose options it takes, doesn't keep."""
     poor = judge(docs, **options).where("not kept").select(
