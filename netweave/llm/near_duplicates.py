@@ -203,7 +203,7 @@ def _promising(families: DataFrame, distinct: DataFrame, percent: int, retained:
             kept |= table.column("node").to_numpy() == table.column("group").to_numpy()
             yield from table.select(["group", "node"]).filter(pa.array(kept)).to_batches()
 
-    sketched = families.join(distinct.select("node", "sketch"), "node")
+    sketched = families.hint("merge").join(distinct.select("node", "sketch"), "node")
     return in_groups(sketched, ["group"], run, "group bigint, node bigint")
 
 
@@ -235,7 +235,9 @@ def _payloads(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
                     )
                     held, size, done = [], 0, row + 1
 
-    texts = docs.select("doc_id", "text").join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    # Their number grows with the documents', so they are no side to broadcast.
+    wanted = nodes.select(F.col("node").alias("doc_id")).hint("merge")
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
     return texts.mapInArrow(run, "node bigint, payload binary")
 
 
