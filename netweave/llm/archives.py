@@ -12,6 +12,7 @@ from __future__ import annotations
 import gzip
 import re
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,7 @@ def unchunked(body: bytes) -> bytes:
         at = line + 4 + size
 
 
-def _records(row: dict, segment_bytes: int) -> Iterator[str]:
+def _records(row: dict, segment_bytes: int, date: str) -> Iterator[str]:
     """The WARC records of one page, without the empty lines that end them."""
     uri = re.sub(r"[\x00-\x20]", lambda m: f"%{ord(m[0]):02X}", row["url"] or "about:blank")
     name = f"<urn:record:{row['record']}>"
@@ -77,6 +78,7 @@ def _records(row: dict, segment_bytes: int) -> Iterator[str]:
     for number, part in enumerate(segments, 1):
         head = ["WARC/1.1", f"WARC-Type: {kind if number == 1 else 'continuation'}"]
         head.append(f"WARC-Record-ID: {name if number == 1 else f'{name[:-1]}:{number}>'}")
+        head.append(f"WARC-Date: {date}")
         head += about if number == 1 else [f"WARC-Segment-Origin-ID: {name}"]
         if len(segments) > 1:
             head.append(f"WARC-Segment-Number: {number}")
@@ -85,13 +87,17 @@ def _records(row: dict, segment_bytes: int) -> Iterator[str]:
         yield "\r\n".join([*head, f"Content-Length: {len(part)}"]) + END + part.decode()
 
 
-def archive_pages(pages: DataFrame, path: str | None = None, segment_bytes: int = 32_768, file_records: int = 1000) -> str:
+def archive_pages(
+    pages: DataFrame, path: str | None = None, segment_bytes: int = 32_768, file_records: int = 1000, date: datetime | None = None
+) -> str:
     """Writes ``page_id, url, html`` as gzipped WARC files and returns their folder.
 
     Among pages with equal payloads of at least :data:`LEAST_REVISITED` bytes the one with the
     smallest ``page_id`` is stored and the others refer to it.  Null html is empty.  Without
-    ``path`` a new folder beside the session's intermediate tables is used.
+    ``path`` a new folder beside the session's intermediate tables is used.  Every record is dated
+    ``date``, or with the time of this call.
     """
+    stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     path = path or scratch_path(pages.sparkSession, "archive")
     hashed = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload")).select(
         "*", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("size")
@@ -117,7 +123,7 @@ def archive_pages(pages: DataFrame, path: str | None = None, segment_bytes: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
-                found = [r for row in batch.slice(at, 100).to_pylist() for r in _records(row, segment_bytes)]
+                found = [r for row in batch.slice(at, 100).to_pylist() for r in _records(row, segment_bytes, stamp)]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["value"])
 
     rows.mapInArrow(run, "value string").write.option("lineSep", END).option(

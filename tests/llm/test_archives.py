@@ -3,6 +3,8 @@
 import gzip
 import hashlib
 import random
+from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 
@@ -48,6 +50,12 @@ def test_empty_table(spark, workdir):
 
 def test_files_are_gzip(spark, workdir):
     folder = archive_pages(spark.createDataFrame([(1, "u", "x", "", 0)], SCHEMA), f"{workdir}/one")
-    from pathlib import Path
-
     assert gzip.decompress(next(Path(folder).glob("*.gz")).read_bytes()).startswith(b"WARC/1.1\r\n")
+
+
+def test_records_are_dated(spark, workdir):
+    moment = datetime(2024, 2, 29, 23, 30, tzinfo=timezone(timedelta(hours=-2)))
+    rows = [(1, "u", "long " * 1000, "", 0), (2, "u", "long " * 1000, "", 0)]
+    folder = archive_pages(spark.createDataFrame(rows, SCHEMA), f"{workdir}/dated", segment_bytes=1000, date=moment)
+    data = b"".join(gzip.decompress(f.read_bytes()) for f in Path(folder).glob("*.gz"))
+    assert data.count(b"\r\nWARC-Date: 2024-03-01T01:30:00Z\r\n") == data.count(b"WARC/1.1\r\n") > 2
