@@ -23,20 +23,18 @@ Execution plan, chosen for very large edge tables:
 
 1. Repeated rows merge into weighted pairs ``(src, dst, w)`` once (a
    map-side combined aggregate).
-2. The pair table gets ``max(shuffle partitions, pairs / 4M)`` partitions.
-   Sources with many distinct targets get several salt buckets, sized from
-   the data (``ceil(fanout / rows_per_bucket)`` with ``rows_per_bucket`` =
-   pairs / partitions); their pairs are spread over the buckets by a hash of
-   ``dst``.  The bucketed pair table is partitioned on
-   ``(group, src, salt)`` and persisted, so it is never shuffled again and
-   no hub's edges sit in one task.
-3. Each iteration turns the current ranks into per-source shares
-   ``rank / out_degree``, replicates a heavy source's share once per bucket
-   (the heavy table has at most as many rows as the pair table has
-   partitions), joins them to the persisted pairs, sums per target with
-   partial aggregation, and adds the base rank to the current rank table,
-   which keeps the previous rank for the L1 trace.  Only node-sized data
-   moves.
+2. Every node of every group gets a number of its own, so the loop joins and
+   sums by one integer instead of text ids and group columns.  Links between
+   numbers are partitioned on their source once and persisted.  A source with
+   many distinct targets gets several salt buckets, sized from the data
+   (``ceil(fanout / rows_per_bucket)`` with ``rows_per_bucket`` = pairs /
+   partitions), so no hub's links sit in one task.
+3. A node without in-edges has the rank ``(1 - d) / N`` after every update, so
+   what such nodes pass on is summed once.  A node without out-edges passes
+   nothing on, so its rank is only needed at the end.  The loop therefore moves
+   ranks between the remaining nodes alone, and the last update ranks all nodes.
+   In sparse graphs, such as those of single days, few nodes remain.  A traced
+   run needs every rank each time and updates all nodes.
 4. Each iteration's rank table is cached; every third one (and the last)
    is written as parquet into a folder of its own under the session's
    checkpoint folder and read back, which cuts the lineage, so losing an
@@ -53,7 +51,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netweave.functions.columns import salt_bucket
@@ -128,51 +126,91 @@ def _salted_pairs(pairs: DataFrame, heavy: DataFrame, keys: list[str]) -> DataFr
     return pairs.join(heavy, [*keys, "src"], "left").select(*keys, "src", salt.alias("salt"), "dst", "w")
 
 
-def _node_state(
-    pairs: DataFrame,
-    nodes: DataFrame | None,
-    keys: list[str],
-    partitions: int,
-    rows_per_bucket: int,
-) -> tuple[DataFrame, DataFrame]:
-    """Per-node constants: out-degree, salt buckets and (with groups) ``1/N``.
+def _numbered_nodes(
+    pairs: DataFrame, nodes: DataFrame | None, keys: list[str], rows_per_bucket: int
+) -> DataFrame:
+    """Every node with a number ``id`` and its out-degree ``deg``; the numbers hold once written.
 
-    Returns ``(state, heavy)``; ``heavy`` lists sources with more than one
-    bucket.  Without groups, ``1/N`` is added once the state's size is known.
+    ``nb`` and ``nb_in`` tell over how many buckets the pairs from and to the node are dealt,
+    ``fed`` whether any edge leads to it.
     """
-    if nodes is None:
-        node_set = pairs.select(*keys, F.explode(F.array("src", "dst")).alias("node")).distinct()
-    else:
+
+    def shares(fan: str) -> Column:
+        return F.greatest(F.lit(1), F.ceil(F.col(fan) / F.lit(rows_per_bucket))).cast("int")
+
+    none = F.lit(0).cast("bigint")
+    ends = F.array(
+        F.struct(F.col("src").alias("node"), F.col("w").alias("sent")),
+        F.struct(F.col("dst").alias("node"), none.alias("sent")),
+    )
+    seen = (
+        pairs.select(*keys, F.explode(ends).alias("end"))
+        .select(*keys, "end.node", "end.sent")
+        .groupBy(*keys, "node")
+        .agg(
+            F.sum("sent").alias("deg"),
+            F.count_if(F.col("sent") > 0).alias("fanout"),
+            F.count_if(F.col("sent") == 0).alias("fanin"),
+        )
+    )
+    if nodes is not None:
         missing = [k for k in keys + ["node"] if k not in nodes.columns]
         if missing:
             raise ValueError(f"node table lacks column(s) {missing}")
-        node_set = nodes.select(*keys, "node").distinct()
-
-    src_stats = (
-        pairs.groupBy(*keys, "src")
-        .agg(F.sum("w").alias("deg"), F.count(F.lit(1)).alias("fanout"))
-        .withColumn(
-            "nb",
-            F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(rows_per_bucket))).cast("int"),
-        )
-    )
-    state = node_set.join(
-        src_stats.select(*keys, F.col("src").alias("node"), "deg", "nb"), keys + ["node"], "left"
-    )
-    extra = []
-    if keys:
-        group_sizes = node_set.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        state = _with_group_sizes(state, group_sizes, keys)
-        extra = [(F.lit(1.0) / F.col("n")).alias("inv_n")]
-    state = state.select(
+        seen = nodes.select(*keys, "node").distinct().join(seen, keys + ["node"], "left")
+    return seen.select(
         *keys,
         "node",
-        *extra,
-        F.coalesce(F.col("deg"), F.lit(0)).cast("bigint").alias("deg"),
-        F.coalesce(F.col("nb"), F.lit(1)).alias("nb"),
-    ).repartition(partitions, *keys, "node")
-    heavy = src_stats.where(F.col("nb") > 1).select(*keys, "src", "nb")
-    return state, heavy
+        F.monotonically_increasing_id().alias("id"),
+        F.coalesce("deg", none).alias("deg"),
+        shares("fanout").alias("nb"),
+        shares("fanin").alias("nb_in"),
+        (F.coalesce("fanin", none) > 0).alias("fed"),
+    )
+
+
+def _attach(pairs: DataFrame, known: DataFrame, on: list[str], buckets: str, spread: str, most: int) -> DataFrame:
+    """``pairs`` with what ``known`` tells of their ends ``on``; a hub's pairs are dealt over its ``buckets``.
+
+    At most ``most`` nodes have several buckets.  The limit drops none of them; it tells Spark's
+    own size check how small their table is.
+    """
+    number = F.col(buckets)
+    hubs = known.where(number > 1).select(*on, number.alias("_dealt")).limit(most)
+    salt = salt_bucket(F.coalesce("_dealt", F.lit(1)), spread)
+    dealt = pairs.join(hubs, on, "left").withColumn("_salt", salt.cast("int")).drop("_dealt")
+    copies = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), number - 1)))
+    return dealt.join(copies, [*on, "_salt"]).drop("_salt")
+
+
+def _links(pairs: DataFrame, state: DataFrame, keys: list[str], hubs: int) -> DataFrame:
+    """The pairs between known nodes as numbers ``from`` and ``to``.
+
+    ``part`` is the share of the source's rank that goes this way, ``salt`` the bucket of the
+    source, ``moving`` tells whether the source's rank changes and ``onward`` whether the target
+    passes rank on.  At most ``hubs`` nodes need several buckets on either side.
+    """
+    senders = state.where("deg > 0").select(
+        *keys, F.col("node").alias("src"), F.col("id").alias("from"), "deg", "nb", F.col("fed").alias("moving")
+    )
+    targets = state.where("fed").select(
+        *keys, F.col("node").alias("dst"), F.col("id").alias("to"), "nb_in", (F.col("deg") > 0).alias("onward")
+    )
+    sent = _attach(pairs, senders, [*keys, "src"], "nb", "dst", hubs)
+    part = (F.col("w") / F.col("deg")).alias("part")
+    return _attach(sent, targets, [*keys, "dst"], "nb_in", "src", hubs).select(
+        "from", "to", part, salt_bucket(F.col("nb"), "to").cast("int").alias("salt"), "moving", "onward"
+    )
+
+
+def _incoming(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``id, incoming``: the rank that ``links`` carry to each target."""
+    copies = F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("salt")
+    return (
+        links.join(ranks.select(F.col("id").alias("from"), "rank", copies), ["from", "salt"])
+        .groupBy(F.col("to").alias("id"))
+        .agg(F.sum(F.col("part") * F.col("rank")).alias("incoming"))
+    )
 
 
 def run_pagerank(
@@ -229,57 +267,53 @@ def _iterate(
     partitions = max(shuffle_partitions(spark), math.ceil(pair_count / ROWS_PER_PARTITION))
     per_bucket = rows_per_bucket or max(1, math.ceil(pair_count / partitions))
 
-    # The node table follows the session's shuffle width, which is also the
-    # width of the per-target sums it is joined with every iteration.
-    state, heavy = _node_state(pairs, nodes, keys, shuffle_partitions(spark), per_bucket)
-    state = cache(state)
+    state = _reliable(_numbered_nodes(pairs, nodes, keys, per_bucket), f"{scratch}/nodes")
     node_count = state.count()
-    if not keys:
-        if node_count == 0:
-            raise ValueError("PageRank needs at least one node")
-        state = state.withColumn("inv_n", F.lit(1.0 / node_count))
-
-    # Every heavy source has more than ``per_bucket`` distinct targets, so
-    # there are at most pairs / per_bucket of them (with the default bucket
-    # size, fewer than the pair table's partitions).  The limit drops none; it
-    # tells Spark's own size check how small the table is.
-    heavy = heavy.limit(pair_count // per_bucket)
-    salted = _salted_pairs(pairs, heavy, keys)
-    edge_table = cache(salted.repartition(partitions, *keys, "src", "salt"))
-    edge_table.count()
+    links = cache(_links(pairs, state, keys, pair_count // per_bucket))
+    links.count()
     pairs.unpersist()
+    if keys:
+        # Once counted, Spark knows how large this table is and need not move the nodes for a small one.
+        sizes = cache(state.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+        sizes.count()
+        state = _with_group_sizes(state, sizes, keys).withColumn("inv_n", F.lit(1.0) / F.col("n")).drop("n")
+    elif node_count == 0:
+        raise ValueError("PageRank needs at least one node")
+    else:
+        state = state.withColumn("inv_n", F.lit(1.0 / node_count))
 
-    base = F.lit(1.0 - damping) * F.col("inv_n")
-    current = state.select(*keys, "node", F.col("inv_n").alias("rank"), "inv_n", "deg", "nb")
-    held: DataFrame | None = None
+    if trace:
+        inner = moved = cache(links.repartition(partitions, "from", "salt"))
+        state = state.withColumn("steady", F.lit(0.0))
+        current = state
+    else:
+        moved = links.where("moving")
+        inner = cache(moved.where("onward").repartition(partitions, "from", "salt"))
+        steady = cache(links.where("not moving").groupBy(F.col("to").alias("id")).agg(F.sum("part").alias("steady")))
+        state = state.join(steady, "id", "left").withColumn("steady", F.coalesce("steady", F.lit(0.0)))
+        current = state.where("fed and deg > 0")
+    current = cache(current.select("id", F.col("inv_n").alias("rank"), "inv_n", "nb", "steady"))
+
+    held: DataFrame | None = current
     written: str | None = None
     history: list[tuple[int, float, int]] = []
     started = time.perf_counter()
     for i in range(1, iterations + 1):
         t0 = time.perf_counter()
-        shares = current.where(F.col("deg") > 0).select(
-            *keys,
-            F.col("node").alias("src"),
-            (F.col("rank") / F.col("deg")).alias("share"),
-            F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("salt"),
-        )
-        contrib = (
-            edge_table.join(shares, keys + ["src", "salt"])
-            .groupBy(*keys, "dst")
-            .agg(F.sum(F.col("w") * F.col("share")).alias("incoming"))
-            .withColumnRenamed("dst", "node")
-        )
-        # Joining the current table (not the constant node table) keeps the
-        # previous rank beside the new one, so the L1 change needs no join.
-        updated = current.join(contrib, keys + ["node"], "left").select(
-            *keys,
-            "node",
-            (base + F.lit(damping) * F.coalesce(F.col("incoming"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("prev"),
-            "inv_n",
-            "deg",
-            "nb",
-        )
+        # Nodes without in-edges start at 1/N and hold (1 - d)/N from then on.
+        still = F.col("steady") * F.col("inv_n") * F.lit(1.0 if i == 1 else 1.0 - damping)
+        incoming = F.coalesce(F.col("incoming"), F.lit(0.0)) + still
+        rank = (F.lit(1.0 - damping) * F.col("inv_n") + F.lit(damping) * incoming).alias("rank")
+        if i < iterations:
+            # Joining the current table keeps the previous rank beside the new one, so the
+            # L1 change needs no join.
+            updated = current.join(_incoming(inner, current), "id", "left").select(
+                "id", rank, F.col("rank").alias("prev"), "inv_n", "nb", "steady"
+            )
+        else:
+            updated = state.join(_incoming(moved, current), "id", "left").select("id", *keys, "node", rank)
+            if trace:
+                updated = updated.join(current.select("id", F.col("rank").alias("prev")), "id")
         stale = None
         if i == iterations or i % CHECKPOINT_EVERY == 0:
             path = f"{scratch}/iter={i}"
@@ -300,7 +334,8 @@ def _iterate(
     runtime_ms = int(round((time.perf_counter() - started) * 1000))
 
     if iterations == 0:
-        current = _reliable(current, f"{scratch}/iter=0")
+        current = _reliable(state.select(*keys, "node", F.col("inv_n").alias("rank")), f"{scratch}/iter=0")
+    delete_path(spark, f"{scratch}/nodes")
 
     return PageRankRun(
         ranks=current.select(*keys, "node", "rank"),

@@ -107,3 +107,25 @@ def test_chunked_neighbour_lists_find_each_triangle_once(spark, chunk):
     got = [tuple(r) for r in triangles.triangles(und, chunk=chunk).collect()]
     assert len(got) == len(set(got))
     assert set(got) == model_triangles([(s, t) for s, t in rows if s != t])
+
+
+def test_ranks_move_only_where_they_change(spark, monkeypatch):
+    """Chains, loops, sources and dead ends over two days rank as in a traced run, which updates all nodes."""
+    rows = [("s1", "a"), ("s1", "b"), ("s2", "a"), ("a", "b"), ("b", "a"), ("a", "end"), ("b", "c"), ("c", "end")]
+    edges = spark.createDataFrame([(u, v, day) for day in (1, 2) for u, v in rows[day - 1 :]], "src string, dst string, day int")
+    moved = []
+    incoming = pr._incoming
+
+    def counted(links, ranks):
+        moved.append((links.count(), ranks.count()))
+        return incoming(links, ranks)
+
+    monkeypatch.setattr(pr, "_incoming", counted)
+    for iterations in (1, 4):
+        moved.clear()
+        plain = pr.run_pagerank(edges, iterations=iterations, by=["day"]).ranks
+        # Of 15 edges, a-b, b-a and b-c of each day join nodes whose ranks change and are passed on.
+        assert moved == [(6, 6)] * (iterations - 1) + [(10, 6)]
+        traced = pr.run_pagerank(edges, iterations=iterations, by=["day"], trace=True).ranks
+        got, want = ({(r.day, r.node): r["rank"] for r in x.collect()} for x in (plain, traced))
+        assert got == pytest.approx(want, rel=1e-12) and len(got) == 12
