@@ -186,7 +186,7 @@ def _attach(pairs: DataFrame, known: DataFrame, on: list[str], buckets: str, spr
 def _links(pairs: DataFrame, state: DataFrame, keys: list[str], hubs: int) -> DataFrame:
     """The pairs between known nodes as numbers ``from`` and ``to``.
 
-    ``part`` is the share of the source's rank that goes this way, ``salt`` the bucket of the
+    ``w`` is the share of the source's rank that goes this way, ``salt`` the bucket of the
     source, ``moving`` tells whether the source's rank changes and ``onward`` whether the target
     passes rank on.  At most ``hubs`` nodes need several buckets on either side.
     """
@@ -197,9 +197,9 @@ def _links(pairs: DataFrame, state: DataFrame, keys: list[str], hubs: int) -> Da
         *keys, F.col("node").alias("dst"), F.col("id").alias("to"), "nb_in", (F.col("deg") > 0).alias("onward")
     )
     sent = _attach(pairs, senders, [*keys, "src"], "nb", "dst", hubs)
-    part = (F.col("w") / F.col("deg")).alias("part")
+    share = (F.col("w") / F.col("deg")).alias("w")
     return _attach(sent, targets, [*keys, "dst"], "nb_in", "src", hubs).select(
-        "from", "to", part, salt_bucket(F.col("nb"), "to").cast("int").alias("salt"), "moving", "onward"
+        "from", "to", share, salt_bucket(F.col("nb"), "to").cast("int").alias("salt"), "moving", "onward"
     )
 
 
@@ -209,7 +209,7 @@ def _incoming(links: DataFrame, ranks: DataFrame) -> DataFrame:
     return (
         links.join(ranks.select(F.col("id").alias("from"), "rank", copies), ["from", "salt"])
         .groupBy(F.col("to").alias("id"))
-        .agg(F.sum(F.col("part") * F.col("rank")).alias("incoming"))
+        .agg(F.sum(F.col("w") * F.col("rank")).alias("incoming"))
     )
 
 
@@ -267,9 +267,11 @@ def _iterate(
     partitions = max(shuffle_partitions(spark), math.ceil(pair_count / ROWS_PER_PARTITION))
     per_bucket = rows_per_bucket or max(1, math.ceil(pair_count / partitions))
 
-    state = _reliable(_numbered_nodes(pairs, nodes, keys, per_bucket), f"{scratch}/nodes")
+    _numbered_nodes(pairs, nodes, keys, per_bucket).write.parquet(f"{scratch}/nodes")
+    state = spark.read.parquet(f"{scratch}/nodes")
     node_count = state.count()
-    links = cache(_links(pairs, state, keys, pair_count // per_bucket))
+    links = _links(pairs, state, keys, pair_count // per_bucket)
+    links = cache(links.repartition(partitions, "from", "salt"))
     links.count()
     pairs.unpersist()
     if keys:
@@ -283,13 +285,13 @@ def _iterate(
         state = state.withColumn("inv_n", F.lit(1.0 / node_count))
 
     if trace:
-        inner = moved = cache(links.repartition(partitions, "from", "salt"))
+        inner = moved = links
         state = state.withColumn("steady", F.lit(0.0))
         current = state
     else:
         moved = links.where("moving")
-        inner = cache(moved.where("onward").repartition(partitions, "from", "salt"))
-        steady = cache(links.where("not moving").groupBy(F.col("to").alias("id")).agg(F.sum("part").alias("steady")))
+        inner = cache(moved.where("onward"))
+        steady = cache(links.where("not moving").groupBy(F.col("to").alias("id")).agg(F.sum("w").alias("steady")))
         state = state.join(steady, "id", "left").withColumn("steady", F.coalesce("steady", F.lit(0.0)))
         current = state.where("fed and deg > 0")
     current = cache(current.select("id", F.col("inv_n").alias("rank"), "inv_n", "nb", "steady"))
@@ -311,7 +313,7 @@ def _iterate(
                 "id", rank, F.col("rank").alias("prev"), "inv_n", "nb", "steady"
             )
         else:
-            updated = state.join(_incoming(moved, current), "id", "left").select("id", *keys, "node", rank)
+            updated = _incoming(moved, current).join(state, "id", "right").select("id", *keys, "node", rank)
             if trace:
                 updated = updated.join(current.select("id", F.col("rank").alias("prev")), "id")
         stale = None
