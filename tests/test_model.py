@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from netweave.operators import graph, triangles
 from netweave.operators import pagerank as pr
@@ -129,3 +130,20 @@ def test_ranks_move_only_where_they_change(spark, monkeypatch):
         traced = pr.run_pagerank(edges, iterations=iterations, by=["day"], trace=True).ranks
         got, want = ({(r.day, r.node): r["rank"] for r in x.collect()} for x in (plain, traced))
         assert got == pytest.approx(want, rel=1e-12) and len(got) == 12
+
+
+def test_nodes_that_share_a_number_get_new_ones(spark, monkeypatch):
+    """Made-up graph whose first node numbers are forced to coincide."""
+    rows = [(f"n{i % 13}", f"n{i * i % 11}") for i in range(60) if i % 13 != i * i % 11]
+    edges = spark.createDataFrame(rows, "src string, dst string")
+    want = {r.node: r.rank for r in pr.run_pagerank(edges, iterations=4).ranks.collect()}
+    number, seeds = pr._number, set()
+
+    def few(seed, *columns):
+        seeds.add(seed)
+        return F.pmod(number(seed, *columns), F.lit(5 if seed < 2 else 1 << 62))
+
+    monkeypatch.setattr(pr, "_number", few)
+    got = {r.node: r.rank for r in pr.run_pagerank(edges, iterations=4).ranks.collect()}
+    assert seeds == {0, 1, 2}
+    assert got == pytest.approx(want, rel=1e-12)
