@@ -1,7 +1,9 @@
 """Intermediate tables leave nothing behind on the workers' disks."""
 
 import time
+from pathlib import Path
 
+from netweave.operators.triangles import triangles
 from netweave.session import scratch_path, write_parquet
 
 
@@ -23,3 +25,15 @@ def test_shuffle_files_go_when_a_table_is_written(spark):
     assert not _shuffle_files(spark) - before
     assert {tuple(r) for r in table.collect()} == {(k, 100) for k in range(10)}
     assert spark.conf.get(setting) == configured
+
+
+def test_triangles_keep_only_the_lists_they_read(spark, workdir):
+    before = spark.conf.get("spark.checkpoint.dir")
+    spark.conf.set("spark.checkpoint.dir", workdir)
+    try:
+        edges = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c"), ("c", "d")], "u string, v string")
+        found = triangles(edges)
+        assert [p.name for p in Path(workdir).glob("netweave-triangles-*/*")] == ["chunks"]
+        assert [tuple(r) for r in found.collect()] == [("a", "b", "c")]
+    finally:
+        spark.conf.set("spark.checkpoint.dir", before)
