@@ -4,7 +4,7 @@ import time
 from pathlib import Path
 
 from netweave.operators.triangles import triangles
-from netweave.session import scratch_path, write_parquet
+from netweave.session import checkpoint_dir, scratch_path, write_parquet
 
 
 def _shuffle_files(spark) -> set[str]:
@@ -27,13 +27,10 @@ def test_shuffle_files_go_when_a_table_is_written(spark):
     assert spark.conf.get(setting) == configured
 
 
-def test_triangles_keep_only_the_lists_they_read(spark, workdir):
-    before = spark.conf.get("spark.checkpoint.dir")
-    spark.conf.set("spark.checkpoint.dir", workdir)
-    try:
-        edges = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c"), ("c", "d")], "u string, v string")
-        found = triangles(edges)
-        assert [p.name for p in Path(workdir).glob("netweave-triangles-*/*")] == ["chunks"]
-        assert [tuple(r) for r in found.collect()] == [("a", "b", "c")]
-    finally:
-        spark.conf.set("spark.checkpoint.dir", before)
+def test_triangles_keep_only_the_lists_they_read(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("netweave-triangles-*/*"))
+    edges = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c"), ("c", "d")], "u string, v string")
+    found = triangles(edges)
+    assert [p.name for p in set(folder.glob("netweave-triangles-*/*")) - before] == ["chunks"]
+    assert [tuple(r) for r in found.collect()] == [("a", "b", "c")]
